@@ -12,9 +12,22 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    Decoding messages costs far more than reading them; a small log stored in
+    a few large row groups would otherwise be decoded by a few tasks. A large
+    log already scans into many partitions and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every log row with its message decoded and a status."""
-    return parse_frame_log(read_table(spark, base_dir, "frame_log"))
+    return parse_frame_log(spread(read_table(spark, base_dir, "frame_log")))
 
 
 def log_frames(spark: SparkSession, base_dir: str) -> DataFrame:

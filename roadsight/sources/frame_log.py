@@ -32,34 +32,46 @@ def parse_frame_log(log: DataFrame) -> DataFrame:
     rejected rows every message field is NULL. Unused columns are pruned by
     the optimizer, so callers only pay for the fields they read.
     """
+    coords = ["log_partition", "log_offset", "log_time", "msg_key"]
     text = F.col("msg_value").cast("string")
-    parsed = (log.select("log_partition", "log_offset", "log_time", "msg_key",
-                         text.alias("_text"))
-              .withColumn("_m", M.decode_message(F.col("_text")))
-              .withColumn("_cam", M.string_value(F.col("_m.camera_id"))))
+    parsed = evaluate_once(log, coords, _text=text, _m=M.decode_message(text))
+    cam = M.string_value(F.col("_m.camera_id"))
     # a message the reader flagged may be cut short; it only counts when the
     # whole text is valid JSON
-    ok = F.col("_cam").isNotNull() & (
+    ok = cam.isNotNull() & (
         F.col("_m._corrupt").isNull() | F.try_parse_json(F.col("_text")).isNotNull())
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
 
-    decoded = parsed.select(
-        "log_partition", "log_offset", "log_time", "msg_key",
-        F.when(ok, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_REJECTED)).alias("status"),
-        F.col("_cam").alias("camera_id"),
-        when_ok(F.variant_get(F.col("_m.image_id"), "$", "string")).alias("image_id"),
-        when_ok(M.string_value(F.col("_m.timestamp"))).alias("raw_time"),
-        when_ok(M.string_value(F.col("_m.image"))).alias("image"),
-        when_ok(M.objects_of(F.col("_m"), F.col("_text"))).alias("objects"),
+    decoded = evaluate_once(
+        parsed, coords,
+        status=F.when(ok, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_REJECTED)),
+        camera_id=when_ok(cam),
+        image_id=when_ok(F.variant_get(F.col("_m.image_id"), "$", "string")),
+        raw_time=when_ok(M.string_value(F.col("_m.timestamp"))),
+        image=when_ok(M.string_value(F.col("_m.image"))),
+        objects=when_ok(M.objects_of(F.col("_m"), F.col("_text"))),
     )
     return decoded.select(
-        "log_partition", "log_offset", "log_time", "msg_key", "status", "camera_id", "image_id",
+        *coords, "status", "camera_id", "image_id",
         "raw_time", M.event_time_of(F.col("raw_time")).alias("event_time"),
         F.when(F.col("status") == STATUS_OK, F.col("image").isNotNull()).alias("has_image"),
-        "image", F.size("objects").alias("n_objects"), "objects",
-    ).withColumn("n_objects", F.when(F.col("objects").isNotNull(), F.col("n_objects")))
+        "image", F.when(F.col("objects").isNotNull(), F.size("objects")).alias("n_objects"), "objects",
+    )
+
+
+def evaluate_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """Select ``keep`` plus ``exprs``, evaluated once per row.
+
+    The optimizer pushes filters below projections by copying the projected
+    expressions into the filter. For the JSON decode that would run the parse
+    again for every predicate. Producing the values through a one-element
+    ``inline`` keeps them as generator output, which filters cannot be pushed
+    through, so each message is decoded exactly once.
+    """
+    packed = F.array(F.struct(*[e.alias(k) for k, e in exprs.items()]))
+    return df.select(*keep, F.inline(packed))
 
 
 def frames(parsed: DataFrame) -> DataFrame:
