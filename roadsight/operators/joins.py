@@ -2,10 +2,17 @@
 
 A dimension is broadcast only after its row count has been checked against a
 limit; above the limit the join is left to the optimizer (sort-merge, with
-adaptive execution splitting skewed keys)."""
+adaptive execution splitting skewed keys).
+
+Derived dimensions (road slab segments, calibration transforms, per-camera
+areas) are persisted before they are counted, so the count and the join share
+one computation; Spark's cache matches equal plans, so later jobs in the same
+session reuse them instead of deriving them again.
+"""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,5 +25,8 @@ def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
 
     Streaming facts are joined the same way (stream-static join).
     """
-    small = dim.count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
+    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+    if dim.count() <= max_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    dim.unpersist()
+    return fact.join(dim, on, how)

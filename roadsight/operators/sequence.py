@@ -84,3 +84,28 @@ def running_max_before(
     return joined.withColumn(out, F.greatest("_max_in", "_carry")).drop(
         "_bkt", "_max_in", "_carry"
     )
+
+
+def ordered_rank(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    out: str = "rank",
+) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in ``order`` within ``by``.
+
+    Rows are numbered inside each (key, bucket) and offset by the row count of
+    the key's earlier buckets, taken from a per-bucket count table.
+    ``bucket`` must be non-decreasing along ``order``.
+    """
+    by, order = list(by), list(order)
+    d = df.withColumn("_bkt", bucket)
+    d = d.withColumn("_rn", F.row_number().over(
+        Window.partitionBy(*by, "_bkt").orderBy(*[F.col(c) for c in order])))
+    counts = d.groupBy(*by, "_bkt").agg(F.count("*").alias("_c"))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
+        Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0))).drop("_c")
+    joined = d.join(offsets, [*by, "_bkt"], "left")
+    return joined.withColumn(out, (F.col("_rn") + F.col("_off")).cast("long")).drop("_bkt", "_rn", "_off")
