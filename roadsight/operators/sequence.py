@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SECONDS = 300
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL (a NULL key is a key like any other)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     """Bucket number of a timestamp: floor(epoch / seconds)."""
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
@@ -52,7 +63,7 @@ def previous_row(
     carry = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bkt"))
     ).drop("_last")
-    joined = d.join(carry, [*by, "_bkt"], "left")
+    joined = _join_keys(d, carry, [*by, "_bkt"])
     return joined.withColumn(out, F.when(F.col("_el"), F.coalesce("_prev_in", "_carry"))).drop(
         "_el", "_bkt", "_rec", "_ord", "_prev_in", "_carry"
     )
@@ -80,7 +91,7 @@ def running_max_before(
     wb = (Window.partitionBy(*by).orderBy("_bkt")
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.withColumn("_carry", F.max("_bmax").over(wb)).drop("_bmax")
-    joined = d.join(carry, [*by, "_bkt"], "left")
+    joined = _join_keys(d, carry, [*by, "_bkt"])
     return joined.withColumn(out, F.greatest("_max_in", "_carry")).drop(
         "_bkt", "_max_in", "_carry"
     )
@@ -107,5 +118,5 @@ def ordered_rank(
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_c")
-    joined = d.join(offsets, [*by, "_bkt"], "left")
+    joined = _join_keys(d, offsets, [*by, "_bkt"])
     return joined.withColumn(out, (F.col("_rn") + F.col("_off")).cast("long")).drop("_bkt", "_rn", "_off")
