@@ -17,15 +17,11 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SECONDS = 300
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL (a NULL key is a key like any other)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+def _keyed(df: DataFrame, by: list[str]) -> DataFrame:
+    """Add ``_key``: struct of the key columns. It is never NULL, and rows whose keys
+    are NULL in the same places still share it, so a plain equi-join on it is
+    null-safe while keeping the hash partitioning the windows produced."""
+    return df.withColumn("_key", F.struct(*[F.col(c) for c in by]))
 
 
 def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
@@ -52,20 +48,20 @@ def previous_row(
     by, order, payload = list(by), list(order), list(payload)
     rec_cols = order + [c for c in payload if c not in order]
     el = F.coalesce(eligible, F.lit(False)) if eligible is not None else F.lit(True)
-    d = (df.withColumn("_el", el)
+    d = (_keyed(df, by).withColumn("_el", el)
            .withColumn("_bkt", bucket)
            .withColumn("_rec", F.when(F.col("_el"), F.struct(*[F.col(c) for c in rec_cols])))
            .withColumn("_ord", F.when(F.col("_el"), F.struct(*[F.col(c) for c in order]))))
-    w = (Window.partitionBy(*by, "_bkt").orderBy(*[F.col(c) for c in order])
+    w = (Window.partitionBy("_key", "_bkt").orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("_prev_in", F.last("_rec", ignorenulls=True).over(w))
-    last = d.where("_el").groupBy(*by, "_bkt").agg(F.max_by("_rec", "_ord").alias("_last"))
+    last = d.where("_el").groupBy("_key", "_bkt").agg(F.max_by("_rec", "_ord").alias("_last"))
     carry = last.withColumn(
-        "_carry", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bkt"))
+        "_carry", F.lag("_last").over(Window.partitionBy("_key").orderBy("_bkt"))
     ).drop("_last")
-    joined = _join_keys(d, carry, [*by, "_bkt"])
+    joined = d.join(carry, ["_key", "_bkt"], "left")
     return joined.withColumn(out, F.when(F.col("_el"), F.coalesce("_prev_in", "_carry"))).drop(
-        "_el", "_bkt", "_rec", "_ord", "_prev_in", "_carry"
+        "_key", "_el", "_bkt", "_rec", "_ord", "_prev_in", "_carry"
     )
 
 
@@ -83,17 +79,17 @@ def running_max_before(
     has a non-null value.
     """
     by, order = list(by), list(order)
-    d = df.withColumn("_bkt", bucket)
-    w = (Window.partitionBy(*by, "_bkt").orderBy(*[F.col(c) for c in order])
+    d = _keyed(df, by).withColumn("_bkt", bucket)
+    w = (Window.partitionBy("_key", "_bkt").orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
     d = d.withColumn("_max_in", F.max(value).over(w))
-    per_bucket = d.groupBy(*by, "_bkt").agg(F.max(value).alias("_bmax"))
-    wb = (Window.partitionBy(*by).orderBy("_bkt")
+    per_bucket = d.groupBy("_key", "_bkt").agg(F.max(value).alias("_bmax"))
+    wb = (Window.partitionBy("_key").orderBy("_bkt")
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_bucket.withColumn("_carry", F.max("_bmax").over(wb)).drop("_bmax")
-    joined = _join_keys(d, carry, [*by, "_bkt"])
+    joined = d.join(carry, ["_key", "_bkt"], "left")
     return joined.withColumn(out, F.greatest("_max_in", "_carry")).drop(
-        "_bkt", "_max_in", "_carry"
+        "_key", "_bkt", "_max_in", "_carry"
     )
 
 
@@ -111,12 +107,13 @@ def ordered_rank(
     ``bucket`` must be non-decreasing along ``order``.
     """
     by, order = list(by), list(order)
-    d = df.withColumn("_bkt", bucket)
+    d = _keyed(df, by).withColumn("_bkt", bucket)
     d = d.withColumn("_rn", F.row_number().over(
-        Window.partitionBy(*by, "_bkt").orderBy(*[F.col(c) for c in order])))
-    counts = d.groupBy(*by, "_bkt").agg(F.count("*").alias("_c"))
+        Window.partitionBy("_key", "_bkt").orderBy(*[F.col(c) for c in order])))
+    counts = d.groupBy("_key", "_bkt").agg(F.count("*").alias("_c"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
-        Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)),
+        Window.partitionBy("_key").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).drop("_c")
-    joined = _join_keys(d, offsets, [*by, "_bkt"])
-    return joined.withColumn(out, (F.col("_rn") + F.col("_off")).cast("long")).drop("_bkt", "_rn", "_off")
+    joined = d.join(offsets, ["_key", "_bkt"], "left")
+    return joined.withColumn(out, (F.col("_rn") + F.col("_off")).cast("long")).drop(
+        "_key", "_bkt", "_rn", "_off")
