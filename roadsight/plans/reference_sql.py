@@ -1,0 +1,150 @@
+"""DuckDB SQL that states what some jobs return, written independently of the
+Spark code (DuckDB's own JSON functions and window functions). Tables are
+expected as views under their own names. Tests compare each job with it."""
+
+# Frames: log rows whose value is valid JSON with a string camera_id, with the
+# decoded fields the jobs use.
+FRAMES_CTE = r"""
+WITH msgs AS (
+  SELECT log_partition, log_offset, log_time, msg_key,
+         CASE WHEN json_valid(decode(msg_value)) THEN decode(msg_value)::JSON END AS js
+  FROM frame_log
+), tagged AS (
+  SELECT *, coalesce(json_type(js, '$.camera_id') = 'VARCHAR', false) AS ok FROM msgs
+), frames AS (
+  SELECT log_partition, log_offset, log_time,
+         json_extract_string(js, '$.camera_id') AS camera_id,
+         json_extract_string(js, '$.image_id') AS image_id,
+         CASE WHEN json_type(js, '$.timestamp') = 'VARCHAR' THEN json_extract_string(js, '$.timestamp') END AS raw_time,
+         json_type(js, '$.image') = 'VARCHAR' AS has_image_raw,
+         CASE WHEN json_type(js, '$.objects') = 'ARRAY' THEN json_extract(js, '$.objects[*]') END AS objs
+  FROM tagged WHERE ok
+), timed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(raw_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+              THEN TRY_CAST(replace(raw_time, 'Z', '') AS TIMESTAMP) END AS event_time,
+         coalesce(has_image_raw, false) AS has_image
+  FROM frames
+)
+"""
+
+PARSE_FRAME_LOG_SQL = FRAMES_CTE + r"""
+SELECT m.log_partition, m.log_offset, m.log_time,
+       CASE WHEN t.log_offset IS NULL THEN 'rejected' ELSE 'ok' END AS status,
+       t.camera_id, t.image_id, t.event_time, t.has_image,
+       CAST(len(t.objs) AS INTEGER) AS n_objects
+FROM msgs m LEFT JOIN timed t USING (log_partition, log_offset)
+"""
+
+FRAME_EVENT_TIMES_SQL = FRAMES_CTE + r"""
+SELECT log_partition, log_offset, camera_id, raw_time, event_time,
+       CASE WHEN raw_time IS NULL THEN 'null'
+            WHEN event_time IS NULL THEN 'invalid'
+            WHEN strpos(raw_time, '.') > 0 THEN 'fraction'
+            ELSE 'whole_second' END AS time_kind
+FROM timed
+"""
+
+DEDUPLICATED_FRAMES_SQL = FRAMES_CTE + r"""
+SELECT camera_id, image_id,
+       arg_min(log_partition, (log_time, log_partition, log_offset)) AS kept_partition,
+       arg_min(log_offset, (log_time, log_partition, log_offset)) AS kept_offset,
+       count(*) AS copies, min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM timed WHERE camera_id IS NOT NULL AND image_id IS NOT NULL
+GROUP BY camera_id, image_id
+"""
+
+LATE_FRAMES_SQL = FRAMES_CTE + r"""
+, prior AS (
+  SELECT *, max(event_time) OVER (PARTITION BY camera_id ORDER BY log_time, log_partition, log_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM timed WHERE camera_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT log_partition, log_offset, camera_id, image_id, event_time, prior_max,
+       (epoch_us(prior_max) - epoch_us(event_time)) / 1e6 AS lateness_s
+FROM prior WHERE prior_max > event_time
+"""
+
+FRAME_GAPS_SQL = FRAMES_CTE + r"""
+, t AS (SELECT DISTINCT camera_id, event_time FROM timed WHERE camera_id IS NOT NULL AND event_time IS NOT NULL)
+, g AS (SELECT camera_id, lag(event_time) OVER (PARTITION BY camera_id ORDER BY event_time) AS gap_start,
+               event_time AS gap_end FROM t)
+SELECT camera_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_s
+FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) >= 20000000
+"""
+
+PARTITION_SKEW_REPORT_SQL = r"""
+SELECT log_partition, count(*) AS messages, count(DISTINCT msg_key) AS keys,
+       count(*) / sum(count(*)) OVER () AS share,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+       min(log_time) AS first_time, max(log_time) AS last_time
+FROM frame_log GROUP BY log_partition
+"""
+
+CAMERA_SEND_STATS_SQL = r"""
+SELECT camera_id, count(*) AS frames, avg(send_s) AS avg_send_s, min(send_s) AS min_send_s,
+       max(send_s) AS max_send_s, count(*) FILTER (WHERE send_s > 0.05) AS blocked,
+       coalesce(sum(send_s) FILTER (WHERE send_s > 0.05), 0.0) AS blocked_s,
+       100.0 * count(*) FILTER (WHERE send_s > 0.05) / count(*) AS blocked_pct,
+       count(*) FILTER (WHERE send_s > 0.2) AS slow
+FROM send_log WHERE send_s IS NOT NULL GROUP BY camera_id
+"""
+
+INGEST_SUMMARY_SQL = r"""
+SELECT run_id, count(DISTINCT camera_id) AS cameras, count(*) AS frames, avg(send_s) AS avg_send_s,
+       max(send_s) AS max_send_s, count(*) FILTER (WHERE send_s > 0.05) AS blocked,
+       100.0 * count(*) FILTER (WHERE send_s > 0.05) / count(*) AS blocked_pct,
+       count(*) FILTER (WHERE send_s > 0.2) AS slow,
+       (epoch_us(max(sent_at)) - epoch_us(min(sent_at))) / 1e6 AS elapsed_s,
+       CASE WHEN max(sent_at) > min(sent_at)
+            THEN count(*) / ((epoch_us(max(sent_at)) - epoch_us(min(sent_at))) / 1e6) END AS frames_per_s
+FROM send_log WHERE send_s IS NOT NULL GROUP BY run_id
+"""
+
+SEND_LATENCY_PERCENTILES_SQL = r"""
+WITH s AS (SELECT run_id, list_sort(list(send_s)) AS v FROM send_log WHERE send_s IS NOT NULL GROUP BY run_id)
+SELECT run_id, len(v) AS n,
+       v[CAST(floor(len(v) * 0.50) AS BIGINT) + 1] AS p50_s,
+       v[CAST(floor(len(v) * 0.95) AS BIGINT) + 1] AS p95_s,
+       v[CAST(floor(len(v) * 0.99) AS BIGINT) + 1] AS p99_s
+FROM s
+"""
+
+TRAINING_RUN_METRICS_SQL = r"""
+WITH f AS (SELECT run_id, max(epoch) AS final_epoch, count(*) AS epochs_logged FROM epoch_metrics GROUP BY run_id)
+SELECT f.run_id, f.final_epoch, f.epochs_logged,
+       coalesce(max(e.train_box_loss), 0.0) AS train_box_loss, coalesce(max(e.train_cls_loss), 0.0) AS train_cls_loss,
+       coalesce(max(e.train_dfl_loss), 0.0) AS train_dfl_loss, coalesce(max(e.val_box_loss), 0.0) AS val_box_loss,
+       coalesce(max(e.precision), 0.0) AS precision, coalesce(max(e.recall), 0.0) AS recall,
+       coalesce(max(e.map50), 0.0) AS map50, coalesce(max(e.map50_95), 0.0) AS map50_95
+FROM f JOIN epoch_metrics e ON e.run_id = f.run_id AND e.epoch = f.final_epoch
+GROUP BY f.run_id, f.final_epoch, f.epochs_logged
+"""
+
+TRAINING_CONVERGENCE_SQL = r"""
+WITH m AS (SELECT * FROM epoch_metrics WHERE map50_95 IS NOT NULL),
+best AS (SELECT run_id, arg_max(epoch, (map50_95, -epoch)) AS best_epoch, max(map50_95) AS best_map50_95,
+                max(epoch) AS final_epoch FROM m GROUP BY run_id),
+res AS (SELECT run_id, count(*) > count(DISTINCT epoch) AS resumed FROM epoch_metrics GROUP BY run_id)
+SELECT b.run_id, b.best_epoch, b.best_map50_95, b.final_epoch, b.best_epoch = b.final_epoch AS ended_at_best,
+       r.resumed
+FROM best b JOIN res r USING (run_id)
+"""
+
+MESSAGE_PARTITION_ROUTING_SQL = r"""
+WITH c AS (SELECT DISTINCT camera_id FROM frame_store),
+n AS (SELECT camera_id,
+             CASE WHEN strpos(camera_id, '_') > 0 THEN regexp_replace(split_part(camera_id, '_', 2), '^\s+|\s+$', '', 'g') END AS txt
+      FROM c)
+SELECT camera_id,
+       CASE WHEN regexp_full_match(txt, '[+-]?[0-9]+') THEN TRY_CAST(txt AS BIGINT) END AS number,
+       CAST(coalesce(((CASE WHEN regexp_full_match(txt, '[+-]?[0-9]+') THEN TRY_CAST(txt AS BIGINT) END - 1) % 10 + 10)
+                     % 10, 0) AS INTEGER) AS log_partition
+FROM n
+"""
+
+SELECT_CAMERA_SET_SQL = r"""
+SELECT camera_id, image_id, CAST(coalesce(len(boxes), 0) AS INTEGER) AS n_boxes
+FROM frame_store WHERE camera_id IN ('cam_01', 'cam_02', 'cam_03', 'cam_04', 'cam_05', 'cam_06', 'cam_07',
+                                     'cam_08', 'cam_09', 'cam_10')
+"""
