@@ -58,12 +58,10 @@ def rect_union_overlap(segments: Column, x1: Column, y1: Column, x2: Column, y2:
 
     0.0 when the rectangle has no positive area or there are no segments.
     """
-    total = F.aggregate(
-        F.coalesce(segments, F.array().cast(
-            "array<struct<xa:double,xb:double,lo_a:double,lo_b:double,hi_a:double,hi_b:double>>")),
-        F.lit(0.0),
-        lambda acc, s: acc + rect_segment_overlap(s, x1, y1, x2, y2),
-    )
+    # only segments whose strip meets [x1, x2] contribute
+    near = F.filter(segments, lambda s: (s["xa"] < x2) & (s["xb"] > x1))
+    total = F.coalesce(F.aggregate(
+        near, F.lit(0.0), lambda acc, s: acc + rect_segment_overlap(s, x1, y1, x2, y2)), F.lit(0.0))
     return F.when((x2 > x1) & (y2 > y1), F.greatest(total, F.lit(0.0))).otherwise(F.lit(0.0))
 
 

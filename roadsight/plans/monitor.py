@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadsight.operators import geometry as GE
 from roadsight.operators import monitor as MO
 from roadsight.plans.inputs import log_frames, table
+from roadsight.session import cut_lineage
 
 
 def monitored_frames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def camera_last_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive congested frames per camera."""
-    return MO.congestion_episodes(monitored_frames(spark, base_dir))
+    return MO.congestion_episodes(cut_lineage(monitored_frames(spark, base_dir)))
 
 
 def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,11 +13,15 @@ from roadsight.operators.frames import box_corners
 from roadsight.plans.inputs import log_frames, table
 from roadsight.plans.monitor import monitored_frames
 from roadsight.operators.monitor import box_nearest_match_speeds
+from roadsight.session import cut_lineage
 
 
-def _detections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return DE.detections(log_frames(spark, base_dir), table(spark, base_dir, "cameras"),
-                         table(spark, base_dir, "road_geometry"), table(spark, base_dir, "ground_calibration"))
+def _detections(spark: SparkSession, base_dir: str, materialize: bool = True) -> DataFrame:
+    """The detections fact table; materialised in the shared checkpoint folder when
+    reports read it in more than one branch, so tracking runs once."""
+    det = DE.detections(log_frames(spark, base_dir), table(spark, base_dir, "cameras"),
+                        table(spark, base_dir, "road_geometry"), table(spark, base_dir, "ground_calibration"))
+    return cut_lineage(det) if materialize else det
 
 
 def _density(spark: SparkSession, base_dir: str, det: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def track_average_speed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def traffic_detections(spark: SparkSession, base_dir: str) -> DataFrame:
     """The detections fact table: track, ground position, road overlap and speed per box."""
-    return DE.detections_table(_detections(spark, base_dir))
+    return DE.detections_table(_detections(spark, base_dir, materialize=False))
 
 
 def frame_road_density(spark: SparkSession, base_dir: str) -> DataFrame:

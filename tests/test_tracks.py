@@ -21,7 +21,8 @@ def test_tracks_follow_overlapping_boxes():
             + frame(1, [(2, 51, 51, 61, 61), (1, 1, 0, 11, 10), (1, 100, 100, 110, 110)])
             + frame(2, [(1, 2, 0, 12, 10), (1, 1, 0, 11, 10), (3, 0, 0, 0, 10)]))
     out = assign_tracks(pd.DataFrame(rows)).sort_values(["log_offset", "obj_no"])
-    assert out["track_no"].tolist() == [1, 2, 2, 1, 3, 1, 4, 5]
+    # frame 2: box 1 is identical to track 1 (IoU 1.0) and wins it; box 0 starts track 4
+    assert out["track_no"].tolist() == [1, 2, 2, 1, 3, 4, 1, 5]
 
 
 def test_class_must_match_and_iou_threshold():

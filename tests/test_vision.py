@@ -1,12 +1,18 @@
 """Detector boxes win where the detector found any; annotations fill the rest."""
 
 import base64
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Row
 
 from roadsight.operators.vision import detect_objects, detector_or_annotation_boxes
 
 
+# the stand-in model below runs on Python workers, which cannot import this test file
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def fake_detector():
     # a stand-in model for the test: one box per image whose first byte is 'D'
     def run(raw: bytes):
