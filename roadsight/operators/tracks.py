@@ -26,65 +26,116 @@ FRAME_ORDER = ["event_time", "log_time", "log_partition", "log_offset"]
 TRACK_KEY = ["camera_id", "minute_bucket", "track_no"]
 
 
-def _iou(cur: np.ndarray, prev: np.ndarray) -> np.ndarray:
-    """IoU matrix of boxes (rows x1, y1, x2, y2); 0 where a box has no positive area."""
-    ix1 = np.maximum(cur[:, None, 0], prev[None, :, 0])
-    iy1 = np.maximum(cur[:, None, 1], prev[None, :, 1])
-    ix2 = np.minimum(cur[:, None, 2], prev[None, :, 2])
-    iy2 = np.minimum(cur[:, None, 3], prev[None, :, 3])
-    inter = np.clip(ix2 - ix1, 0, None) * np.clip(iy2 - iy1, 0, None)
-    ac = (cur[:, 2] - cur[:, 0]) * (cur[:, 3] - cur[:, 1])
-    ap = (prev[:, 2] - prev[:, 0]) * (prev[:, 3] - prev[:, 1])
-    union = ac[:, None] + ap[None, :] - inter
-    valid = (ac[:, None] > 0) & (ap[None, :] > 0) & (union > 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(valid, inter / np.where(union > 0, union, 1.0), 0.0)
+def _iou(a: tuple, b: tuple) -> float:
+    """IoU of two boxes (x1, y1, x2, y2); 0 when either has no positive area."""
+    aa = (a[2] - a[0]) * (a[3] - a[1])
+    ab = (b[2] - b[0]) * (b[3] - b[1])
+    if aa <= 0 or ab <= 0:
+        return 0.0
+    iw = min(a[2], b[2]) - max(a[0], b[0])
+    ih = min(a[3], b[3]) - max(a[1], b[1])
+    if iw <= 0 or ih <= 0:
+        return 0.0
+    inter = iw * ih
+    return inter / (aa + ab - inter)
+
+
+class GroupTracker:
+    """Greedy IoU tracking over frames fed in order, one (camera, minute) group at a time.
+
+    The first frame of a group starts a track per box. In each later frame,
+    pairs of a box and a track of the preceding frame with equal class and
+    IoU >= ``min_iou`` are taken by descending IoU (ties: lower obj_no, then
+    lower track_no), skipping boxes and tracks already taken; other boxes start
+    new tracks. Track numbers count from 1 in creation order within the group.
+    """
 
+    def __init__(self, min_iou: float = MIN_IOU):
+        self.min_iou = min_iou
+        self.group = None
+        self.prev: list[tuple] = []  # (box, class_id, track_no) of the preceding frame
+        self.next_no = 1
+
+    def frame(self, group, boxes: list[tuple], classes: list, objs: list) -> list[int]:
+        if group != self.group:
+            self.group, self.prev, self.next_no = group, [], 1
+        pairs = []
+        for c, (box, k) in enumerate(zip(boxes, classes)):
+            for pbox, pk, t in self.prev:
+                if k == pk:
+                    v = _iou(box, pbox)
+                    if v >= self.min_iou:
+                        pairs.append((-v, objs[c], t, c))
+        tracks = [0] * len(boxes)
+        if pairs:
+            pairs.sort()
+            used = set()
+            for _, _, t, c in pairs:
+                if tracks[c] or t in used:
+                    continue
+                tracks[c] = t
+                used.add(t)
+        for c in range(len(boxes)):
+            if not tracks[c]:
+                tracks[c] = self.next_no
+                self.next_no += 1
+        self.prev = list(zip(boxes, classes, tracks))
+        return tracks
+
+
+def _frames_of(pdf: pd.DataFrame) -> list[tuple[int, int]]:
+    """(start, end) row ranges of consecutive rows with the same frame key."""
+    part = pdf["log_partition"].to_numpy()
+    off = pdf["log_offset"].to_numpy()
+    new = np.ones(len(pdf), dtype=bool)
+    new[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
+    starts = np.flatnonzero(new).tolist()
+    return list(zip(starts, starts[1:] + [len(pdf)]))
+
+
+def _track_rows(pdf: pd.DataFrame, tracker: GroupTracker, frames: list[tuple[int, int]]) -> np.ndarray:
+    boxes = list(zip(pdf["x1"].tolist(), pdf["y1"].tolist(), pdf["x2"].tolist(), pdf["y2"].tolist()))
+    cls = pdf["class_id"].tolist()
+    obj = pdf["obj_no"].tolist()
+    cam = pdf["camera_id"].tolist()
+    minute = pdf["minute_bucket"].tolist()
+    out = np.zeros(len(pdf), dtype=np.int32)
+    for s, e in frames:
+        out[s:e] = tracker.frame((cam[s], minute[s]), boxes[s:e], cls[s:e], obj[s:e])
+    return out
+
+
+def track_sorted_batches(batches, min_iou: float = MIN_IOU):
+    """Track rows sorted by (camera, minute, frame order, obj_no), batch by batch.
+
+    The last frame of each batch may continue in the next one, so it is held
+    back and tracked with the next batch; the tracker state carries over.
+    """
+    tracker = GroupTracker(min_iou)
+    pending = None
+    for pdf in batches:
+        df = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
+        if len(df) == 0:
+            continue
+        frames = _frames_of(df)
+        keep = frames[-1][0]
+        done = df.iloc[:keep].reset_index(drop=True)
+        if len(done):
+            yield done.assign(track_no=_track_rows(done, tracker, frames[:-1]))
+        pending = df.iloc[keep:].reset_index(drop=True)
+    if pending is not None and len(pending):
+        yield pending.assign(track_no=_track_rows(pending, tracker, _frames_of(pending)))
 
-def assign_tracks(pdf: pd.DataFrame, min_iou: float = MIN_IOU) -> pd.DataFrame:
-    """Greedy IoU tracking over the frames of one (camera, minute) group.
 
-    The first frame starts a track per box. In each later frame, pairs of a box
-    and a track of the preceding frame with equal class and IoU >= ``min_iou``
-    are taken by descending IoU (ties: lower obj_no, then lower track_no),
-    skipping boxes and tracks already taken; other boxes start new tracks.
-    Track numbers count from 1 in creation order.
-    """
-    pdf = pdf.sort_values(FRAME_ORDER + ["obj_no"], kind="mergesort").reset_index(drop=True)
-    track = np.zeros(len(pdf), dtype=np.int32)
-    frame_id = pdf.groupby(["log_partition", "log_offset"], sort=False).ngroup().to_numpy()
-    starts = np.flatnonzero(np.r_[True, frame_id[1:] != frame_id[:-1]])
-    ends = np.r_[starts[1:], len(pdf)]
-    xyxy = pdf[["x1", "y1", "x2", "y2"]].to_numpy(dtype=float)
-    cls = pdf["class_id"].to_numpy()
-    obj = pdf["obj_no"].to_numpy()
-    next_no = 1
-    prev = None
-    for s, e in zip(starts, ends):
-        rows = np.arange(s, e)
-        assigned = np.zeros(len(rows), dtype=np.int32)
-        if prev is not None and len(prev):
-            iou = _iou(xyxy[rows], xyxy[prev])
-            ok = (cls[rows][:, None] == cls[prev][None, :]) & (iou >= min_iou)
-            ci, pj = np.nonzero(ok)
-            if len(ci):
-                order = np.lexsort((track[prev][pj], obj[rows][ci], -iou[ci, pj]))
-                used_c, used_t = set(), set()
-                for k in order:
-                    c, p = ci[k], pj[k]
-                    t = track[prev][p]
-                    if c in used_c or t in used_t:
-                        continue
-                    used_c.add(c)
-                    used_t.add(t)
-                    assigned[c] = t
-        for c in range(len(rows)):
-            if assigned[c] == 0:
-                assigned[c] = next_no
-                next_no += 1
-        track[rows] = assigned
-        prev = rows
-    return pdf.assign(track_no=track)
+def assign_tracks(pdf: pd.DataFrame, min_iou: float = MIN_IOU) -> pd.DataFrame:
+    """Tracks for boxes held in memory; without camera_id or minute_bucket all rows form one group."""
+    pdf = pdf.copy()
+    for col, default in (("camera_id", ""), ("minute_bucket", 0)):
+        if col not in pdf:
+            pdf[col] = default
+    pdf = pdf.sort_values(["camera_id", "minute_bucket"] + FRAME_ORDER + ["obj_no"],
+                          kind="mergesort").reset_index(drop=True)
+    return pd.concat(list(track_sorted_batches([pdf], min_iou)), ignore_index=True)
 
 
 def annotation_tracks(boxes: DataFrame) -> DataFrame:
@@ -92,15 +143,20 @@ def annotation_tracks(boxes: DataFrame) -> DataFrame:
 
     ``boxes`` needs camera_id, event_time (non-null), log_time, log_partition,
     log_offset, obj_no, class_id, x1, y1, x2, y2; other columns pass through.
+    Rows are hash-partitioned by (camera, minute) and sorted inside each
+    partition by Spark; one pass over the sorted Arrow batches assigns tracks,
+    so there is no per-group Python call and no group is held whole.
     """
     b = boxes.where(F.col("event_time").isNotNull()).withColumn(
         "minute_bucket", TC.minute_bucket(F.col("event_time")))
+    b = b.repartition("camera_id", "minute_bucket").sortWithinPartitions(
+        "camera_id", "minute_bucket", *FRAME_ORDER, "obj_no")
     schema = T.StructType(b.schema.fields + [T.StructField("track_no", T.IntegerType())])
 
-    def track_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        return assign_tracks(pdf)
+    def track_partition(batches):
+        return track_sorted_batches(batches)
 
-    return b.groupBy("camera_id", "minute_bucket").applyInPandas(track_group, schema)
+    return b.mapInPandas(track_partition, schema)
 
 
 def with_track_segments(tracked: DataFrame) -> DataFrame:

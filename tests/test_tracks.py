@@ -50,3 +50,24 @@ def test_track_speed_pipeline(spark):
     assert got[0].avg_speed == pytest.approx(36.0)
     t = track_average_speed(seg).collect()[0]
     assert t.points == 5 and t.avg_speed == pytest.approx(36.0)
+
+
+def test_batch_borders_do_not_change_tracks():
+    import random
+
+    from roadsight.operators.tracks import track_sorted_batches
+    rnd = random.Random(5)
+    rows = []
+    for cam in ("a", "b"):
+        for minute in (1, 2):
+            for f in range(30):
+                x = rnd.uniform(0, 50)
+                rows += [dict(r, camera_id=cam, minute_bucket=minute, log_partition=minute,
+                              log_offset=f + (100 if cam == "b" else 0))
+                         for r in frame(f, [(rnd.choice([1, 2]), x + k * 20, 0, x + k * 20 + 15, 15)
+                                            for k in range(rnd.randint(0, 3))])]
+    whole = assign_tracks(pd.DataFrame(rows))
+    cuts = sorted(rnd.sample(range(1, len(whole)), 12))
+    parts = [whole.iloc[s:e].drop(columns="track_no") for s, e in zip([0] + cuts, cuts + [len(whole)])]
+    split = pd.concat(list(track_sorted_batches(iter(parts))), ignore_index=True)
+    assert split["track_no"].tolist() == whole["track_no"].tolist()
