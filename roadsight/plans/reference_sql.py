@@ -148,3 +148,114 @@ SELECT camera_id, image_id, CAST(coalesce(len(boxes), 0) AS INTEGER) AS n_boxes
 FROM frame_store WHERE camera_id IN ('cam_01', 'cam_02', 'cam_03', 'cam_04', 'cam_05', 'cam_06', 'cam_07',
                                      'cam_08', 'cam_09', 'cam_10')
 """
+
+# One row per element of a non-empty object list, with its box state.
+BOXES_CTE = FRAMES_CTE + r"""
+, elems AS (
+  SELECT log_partition, log_offset, log_time, camera_id, image_id, event_time,
+         unnest(objs) AS e, unnest(range(len(objs))) AS obj_no
+  FROM timed WHERE len(objs) > 0
+), boxes AS (
+  SELECT *,
+         CASE WHEN json_type(e) = 'NULL' THEN 'null_object'
+              WHEN json_type(e, '$.bbox') IS NULL OR json_type(e, '$.bbox') = 'NULL'
+                   OR (json_type(e, '$.bbox') = 'ARRAY' AND json_array_length(e, '$.bbox') = 0) THEN 'no_box'
+              WHEN json_type(e, '$.bbox') = 'ARRAY' AND json_array_length(e, '$.bbox') = 4
+                   AND list_bool_and(list_transform(json_extract(e, '$.bbox[*]'),
+                                                    lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE')))
+                   THEN 'ok'
+              ELSE 'bad_box' END AS box_state,
+         CASE WHEN json_type(e) <> 'NULL' THEN TRY_CAST(json_extract_string(e, '$.class_id') AS INTEGER) END
+           AS class_id
+  FROM elems
+), ok_boxes AS (
+  SELECT *, CAST(json_extract(e, '$.bbox[0]') AS FLOAT) AS xc, CAST(json_extract(e, '$.bbox[1]') AS FLOAT) AS yc,
+            CAST(json_extract(e, '$.bbox[2]') AS FLOAT) AS w, CAST(json_extract(e, '$.bbox[3]') AS FLOAT) AS h
+  FROM boxes WHERE box_state = 'ok'
+)
+"""
+
+FRAME_BOXES_SQL = BOXES_CTE + r"""
+SELECT b.log_partition, b.log_offset, CAST(b.obj_no AS INTEGER) AS obj_no, b.camera_id, b.event_time, b.class_id,
+       b.box_state, o.xc, o.yc, o.w, o.h
+FROM boxes b LEFT JOIN ok_boxes o USING (log_partition, log_offset, obj_no)
+"""
+
+BOX_PIXEL_SIZES_SQL = BOXES_CTE + r"""
+SELECT log_partition, log_offset, CAST(obj_no AS INTEGER) AS obj_no,
+       CAST(trunc(CAST(xc AS DOUBLE) * 1280) AS INTEGER) AS cx,
+       CAST(trunc(CAST(yc AS DOUBLE) * 720) AS INTEGER) AS cy,
+       CAST(trunc(CAST(w AS DOUBLE) * 1280) AS INTEGER) AS w_px,
+       CAST(trunc(CAST(h AS DOUBLE) * 720) AS INTEGER) AS h_px,
+       CAST(trunc(CAST(w AS DOUBLE) * 1280) AS BIGINT) * CAST(trunc(CAST(h AS DOUBLE) * 720) AS BIGINT) AS area_px
+FROM ok_boxes
+"""
+
+FRAME_STATES_CTE = BOXES_CTE + r"""
+, per_frame AS (
+  SELECT log_partition, log_offset,
+         bool_or(box_state IN ('null_object', 'bad_box')) AS broken,
+         bool_or(box_state = 'null_object') AS has_null,
+         count(*) FILTER (WHERE box_state = 'ok') AS usable,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 0) AS c0,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 1) AS c1,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 2) AS c2,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 3) AS c3
+  FROM boxes GROUP BY log_partition, log_offset
+), validity AS (
+  SELECT t.log_partition, t.log_offset, t.camera_id,
+         CASE WHEN coalesce(len(t.objs), 0) = 0 THEN 'empty' WHEN p.broken THEN 'error' ELSE 'ok' END AS validity,
+         p.has_null, p.usable, p.c0, p.c1, p.c2, p.c3
+  FROM timed t LEFT JOIN per_frame p USING (log_partition, log_offset)
+)
+"""
+
+FRAME_VALIDITY_SQL = FRAME_STATES_CTE + r"""
+SELECT log_partition, log_offset, camera_id, validity,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(usable, 0) AS INTEGER) END AS usable_boxes,
+       CASE WHEN validity = 'error' THEN CASE WHEN has_null THEN 'null_object' ELSE 'bad_box' END END AS reason
+FROM validity
+"""
+
+FRAME_CLASS_COUNTS_SQL = FRAME_STATES_CTE + r"""
+SELECT log_partition, log_offset,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c0, 0) AS INTEGER) END AS count_motorbike,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c1, 0) AS INTEGER) END AS count_car,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c2, 0) AS INTEGER) END AS count_bus,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c3, 0) AS INTEGER) END AS count_container
+FROM validity
+"""
+
+UNKNOWN_CLASS_BOXES_SQL = BOXES_CTE + r"""
+SELECT camera_id, class_id, count(*) AS boxes, count(DISTINCT (log_partition, log_offset)) AS frames,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM boxes WHERE box_state = 'ok' AND (class_id IS NULL OR class_id NOT BETWEEN 0 AND 3)
+GROUP BY camera_id, class_id
+"""
+
+INPUT_CENSUS_SQL = FRAME_STATES_CTE + r"""
+SELECT (SELECT count(*) FROM frame_log) AS messages,
+       (SELECT count(*) FROM frame_log) - count(*) AS rejected,
+       count(*) AS frames, count(DISTINCT camera_id) AS cameras,
+       count(*) FILTER (WHERE validity = 'empty') AS empty_frames,
+       CAST(coalesce(sum(usable), 0) AS BIGINT) AS boxes,
+       (SELECT count(*) FROM timed WHERE has_image) AS images
+FROM validity
+HAVING (SELECT count(*) FROM frame_log) > 0
+"""
+
+BATCH_PROGRESS_SQL = r"""
+WITH p AS (SELECT query_id, run_id, batch_id, progress::JSON AS j FROM query_progress)
+SELECT query_id, run_id, batch_id,
+       TRY_CAST(replace(json_extract_string(j, '$.timestamp'), 'Z', '') AS TIMESTAMP) AS event_time,
+       CAST(coalesce(TRY_CAST(json_extract_string(j, '$.numInputRows') AS BIGINT), 0) AS BIGINT) AS num_input_rows,
+       coalesce(TRY_CAST(json_extract_string(j, '$.inputRowsPerSecond') AS DOUBLE), 0.0) AS input_rate,
+       coalesce(TRY_CAST(json_extract_string(j, '$.processedRowsPerSecond') AS DOUBLE), 0.0) AS process_rate,
+       coalesce(TRY_CAST(json_extract_string(j, '$.durationMs.triggerExecution') AS BIGINT), 0) AS trigger_execution_ms,
+       coalesce(TRY_CAST(json_extract_string(j, '$.durationMs.addBatch') AS BIGINT), 0) AS add_batch_ms,
+       coalesce(TRY_CAST(json_extract_string(j, '$.durationMs.getBatch') AS BIGINT), 0) AS get_batch_ms,
+       CAST(coalesce(list_sum(list_transform(json_extract(j, '$.durationMs.*'), lambda x: TRY_CAST(x AS BIGINT))), 0)
+            AS BIGINT) AS total_duration_ms,
+       CAST(coalesce(json_array_length(j, '$.sources'), 0) AS INTEGER) AS n_sources
+FROM p
+"""
