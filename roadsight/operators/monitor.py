@@ -211,3 +211,15 @@ def hourly_status_profile(f: DataFrame) -> DataFrame:
         F.avg(F.when(ok, dens)).alias("avg_density"),
         F.max(F.when(ok, dens)).alias("max_density"),
     )
+
+
+def merge_last_state(state: DataFrame, newer: DataFrame) -> DataFrame:
+    """Upsert camera state rows: per camera keep the later of the stored and the new row.
+
+    Both inputs have the ``camera_last_state`` layout; ties keep the new row.
+    """
+    tagged = state.withColumn("_new", F.lit(0)).unionByName(newer.withColumn("_new", F.lit(1)))
+    best = tagged.groupBy("camera_id").agg(F.max_by(
+        F.struct(*[c for c in state.columns if c != "camera_id"]),
+        F.struct("event_time", "log_partition", "log_offset", "_new")).alias("s"))
+    return best.select("camera_id", "s.*")

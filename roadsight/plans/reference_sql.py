@@ -259,3 +259,154 @@ SELECT query_id, run_id, batch_id,
        CAST(coalesce(json_array_length(j, '$.sources'), 0) AS INTEGER) AS n_sources
 FROM p
 """
+
+FRAME_TIME_BUCKETS_SQL = FRAMES_CTE + r"""
+SELECT log_partition, log_offset, event_time,
+       CAST(floor(epoch_us(event_time) / 60000000) AS BIGINT) AS minute_bucket,
+       CAST(event_time AS DATE) AS event_date,
+       CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+       (epoch_us(event_time) % 86400000000) / 3600000000.0 AS frac_hour
+FROM timed WHERE event_time IS NOT NULL
+"""
+
+CLASS_MIX_DAILY_SQL = BOXES_CTE + r"""
+, g AS (SELECT camera_id, CAST(event_time AS DATE) AS event_date, class_id, count(*) AS boxes
+        FROM boxes WHERE box_state = 'ok' AND event_time IS NOT NULL GROUP BY ALL)
+SELECT camera_id, event_date, class_id, boxes, boxes / sum(boxes) OVER (PARTITION BY camera_id, event_date) AS share
+FROM g
+"""
+
+# Previous usable frame per camera and the pixel centres of usable boxes.
+LINKS_CTE = FRAME_STATES_CTE + r"""
+, usable AS (
+  SELECT t.log_partition, t.log_offset, t.log_time, t.camera_id, t.event_time
+  FROM timed t JOIN validity v USING (log_partition, log_offset)
+  WHERE v.validity = 'ok' AND t.event_time IS NOT NULL
+), links AS (
+  SELECT *, lag(log_partition) OVER w AS prev_partition, lag(log_offset) OVER w AS prev_offset,
+            (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1e6 AS dt_s
+  FROM usable
+  WINDOW w AS (PARTITION BY camera_id ORDER BY event_time, log_time, log_partition, log_offset)
+), centres AS (
+  SELECT log_partition, log_offset, CAST(obj_no AS INTEGER) AS obj_no, class_id,
+         CAST(trunc(CAST(xc AS DOUBLE) * 1280) AS INTEGER) AS cx,
+         CAST(trunc(CAST(yc AS DOUBLE) * 720) AS INTEGER) AS cy
+  FROM ok_boxes
+), matches AS (
+  SELECT c.log_partition, c.log_offset, c.obj_no, c.class_id, l.dt_s,
+         min(sqrt(power(c.cx - p.cx, 2) + power(c.cy - p.cy, 2))) AS d_px
+  FROM links l JOIN centres c USING (log_partition, log_offset)
+  LEFT JOIN centres p ON p.log_partition = l.prev_partition AND p.log_offset = l.prev_offset
+                      AND p.class_id IS NOT DISTINCT FROM c.class_id
+  WHERE l.dt_s > 0.01 AND l.dt_s < 20
+  GROUP BY c.log_partition, c.log_offset, c.obj_no, c.class_id, l.dt_s
+), speeds AS (
+  SELECT *, coalesce(d_px < 400, false) AS matched,
+         CASE WHEN d_px < 2 THEN 0.0 WHEN d_px < 400 THEN d_px / 20 / dt_s * 3.6 END AS speed_kmh
+  FROM matches
+)
+"""
+
+PREVIOUS_FRAME_LINK_SQL = LINKS_CTE + r"""
+SELECT log_partition, log_offset, camera_id, event_time, prev_partition, prev_offset, dt_s,
+       coalesce(dt_s > 0.01 AND dt_s < 20, false) AS linked
+FROM links
+"""
+
+BOX_NEAREST_MATCH_SPEEDS_SQL = LINKS_CTE + r"""
+SELECT log_partition, log_offset, obj_no, class_id, d_px, matched, speed_kmh FROM speeds
+"""
+
+FRAME_CLASS_SPEEDS_SQL = LINKS_CTE + r"""
+, per AS (
+  SELECT log_partition, log_offset,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 0) AS s0,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 1) AS s1,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 2) AS s2,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 3) AS s3
+  FROM speeds GROUP BY log_partition, log_offset
+)
+SELECT v.log_partition, v.log_offset,
+       CASE WHEN v.validity <> 'error' THEN coalesce(round(p.s0, 2), 0.0) END AS speed_motorbike,
+       CASE WHEN v.validity <> 'error' THEN coalesce(round(p.s1, 2), 0.0) END AS speed_car,
+       CASE WHEN v.validity <> 'error' THEN coalesce(round(p.s2, 2), 0.0) END AS speed_bus,
+       CASE WHEN v.validity <> 'error' THEN coalesce(round(p.s3, 2), 0.0) END AS speed_container
+FROM validity v LEFT JOIN per p USING (log_partition, log_offset)
+"""
+
+TRAIN_VAL_SPLIT_SQL = r"""
+SELECT camera_id, image_id, kept_partition, kept_offset,
+       CASE WHEN row_number() OVER (PARTITION BY camera_id ORDER BY image_id) <= 100 THEN 'val' ELSE 'train' END
+         AS split
+FROM (""" + DEDUPLICATED_FRAMES_SQL + ")"
+
+PROGRESS_CTE = "WITH bp AS (" + BATCH_PROGRESS_SQL + ")"
+
+LAGGING_BATCHES_SQL = PROGRESS_CTE + r"""
+SELECT run_id, batch_id, num_input_rows, input_rate, process_rate, input_rate - process_rate AS gap,
+       process_rate / input_rate AS ratio
+FROM bp WHERE num_input_rows > 0 AND input_rate > 0 AND process_rate > 0 AND process_rate < 0.8 * input_rate
+"""
+
+FIRST_DATA_BATCHES_SQL = PROGRESS_CTE + r"""
+, d AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY batch_id) AS seq,
+               count(*) OVER (PARTITION BY run_id) AS total FROM bp WHERE num_input_rows > 0)
+SELECT run_id, CAST(seq AS INTEGER) AS seq, batch_id, num_input_rows, process_rate,
+       CAST(greatest(total - 10, 0) AS BIGINT) AS remaining
+FROM d WHERE seq <= 10
+"""
+
+CUMULATIVE_PROGRESS_SQL = PROGRESS_CTE + r"""
+, f AS (SELECT run_id, min(batch_id) AS first_batch FROM bp WHERE num_input_rows > 0 GROUP BY run_id)
+, r AS (
+  SELECT bp.run_id, bp.batch_id,
+         CAST(sum(num_input_rows) OVER w AS BIGINT) AS running_rows,
+         count(*) OVER w AS batches_since_first,
+         (epoch_us(event_time) - epoch_us(first_value(event_time) OVER w)) / 1e6 AS elapsed_s
+  FROM bp JOIN f ON bp.run_id = f.run_id AND bp.batch_id >= f.first_batch
+  WINDOW w AS (PARTITION BY bp.run_id ORDER BY bp.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT run_id, batch_id, running_rows, batches_since_first, elapsed_s,
+       CASE WHEN elapsed_s <> 0 THEN running_rows / elapsed_s END AS overall_rate
+FROM r
+"""
+
+STREAM_RUN_SUMMARY_SQL = PROGRESS_CTE + r"""
+SELECT run_id,
+       count(*) FILTER (WHERE num_input_rows > 0) AS data_batches,
+       count(*) FILTER (WHERE num_input_rows <= 0) AS empty_batches,
+       min(batch_id) FILTER (WHERE num_input_rows > 0) AS first_data_batch,
+       max(batch_id) FILTER (WHERE num_input_rows > 0) AS last_data_batch,
+       CAST(sum(num_input_rows) FILTER (WHERE num_input_rows > 0) AS BIGINT) AS total_rows,
+       sum(num_input_rows) FILTER (WHERE num_input_rows > 0) / count(*) FILTER (WHERE num_input_rows > 0)
+         AS mean_rows,
+       CAST(sum(trigger_execution_ms) FILTER (WHERE num_input_rows > 0) AS BIGINT) AS total_trigger_ms,
+       avg(trigger_execution_ms) FILTER (WHERE num_input_rows > 0) AS mean_trigger_ms,
+       avg(add_batch_ms) FILTER (WHERE num_input_rows > 0) AS mean_add_batch_ms,
+       avg(process_rate) FILTER (WHERE num_input_rows > 0) AS avg_process_rate,
+       max(process_rate) FILTER (WHERE num_input_rows > 0) AS peak_process_rate,
+       min(process_rate) FILTER (WHERE num_input_rows > 0 AND process_rate <> 0) AS min_process_rate,
+       sum(num_input_rows) FILTER (WHERE num_input_rows > 0)
+         / (sum(trigger_execution_ms) FILTER (WHERE num_input_rows > 0) / 1000.0) AS throughput
+FROM bp GROUP BY run_id
+"""
+
+RESTARTED_BATCHES_SQL = PROGRESS_CTE + r"""
+SELECT query_id, batch_id, count(DISTINCT run_id) AS runs, min(event_time) AS first_time,
+       max(event_time) AS last_time, min(num_input_rows) AS min_rows, max(num_input_rows) AS max_rows,
+       min(num_input_rows) = max(num_input_rows) AS same_rows
+FROM bp GROUP BY query_id, batch_id HAVING count(DISTINCT run_id) >= 2
+"""
+
+BEST_TRAINING_RUNS_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY map50_95 DESC, run_id) AS INTEGER) AS rank, run_id, map50_95, map50,
+       final_epoch
+FROM (""" + TRAINING_RUN_METRICS_SQL + r""")
+ORDER BY map50_95 DESC, run_id LIMIT 10
+"""
+
+RETRAIN_GATE_SQL = r"""
+SELECT count(*) AS new_messages, CAST(1000 AS BIGINT) AS threshold, count(*) >= 1000 AS should_train,
+       10 AS epochs, 8 AS batch_size, 640 AS image_size
+FROM frame_log
+"""

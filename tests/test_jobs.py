@@ -50,3 +50,18 @@ def test_raw_readers(spark):
     logs = {r.epoch: r for r in read_training_logs(spark, f"{root}/runs/*/results.csv").collect()}
     assert logs[1].run_id == "run_a" and logs[1].map50_95 == 0.2 and logs[2].map50_95 is None
     assert logs[2].val_box_loss == 1.4 and logs[1].recall is None
+
+
+def test_monitor_batch_rerun_and_state_upsert(spark, small_dir):
+    from roadsight.plans.batch_job import run_monitor_batch, update_camera_state
+    out = tempfile.mkdtemp(prefix="roadsight-monitor-")
+    run_monitor_batch(spark, small_dir, out)
+    n = spark.read.parquet(f"{out}/realtime_monitor").count()
+    run_monitor_batch(spark, small_dir, out)
+    assert spark.read.parquet(f"{out}/realtime_monitor").count() == n
+    state = os.path.join(out, "state")
+    update_camera_state(spark, small_dir, state)
+    update_camera_state(spark, small_dir, state)
+    with open(os.path.join(state, "CURRENT")) as fh:
+        rows = spark.read.parquet(fh.read().strip())
+    assert rows.count() == rows.select("camera_id").distinct().count() > 0
