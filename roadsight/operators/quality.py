@@ -60,19 +60,21 @@ def frame_gaps(frames: DataFrame, min_gap_s: float = GAP_SECONDS, bucket_seconds
 
 
 def camera_health_daily(frames: DataFrame, bucket_seconds: int = 300) -> DataFrame:
-    """Per camera and UTC day: volume, empty, broken, late frames, distinct images, longest gap."""
+    """Per camera and UTC day: volume, empty, broken, late frames, distinct images, longest gap.
+
+    Lateness comes from the running maximum over earlier arrivals computed on
+    the same rows, so every figure is one aggregation over one pass.
+    """
     timed = frames.where(F.col("event_time").isNotNull()).withColumn(
         "event_date", TC.utc_date(F.col("event_time")))
-    v = with_validity(timed)
-    late = with_prior_max(timed, bucket_seconds).where(
-        F.col("prior_max") > F.col("event_time")).select(
-        "log_partition", "log_offset", F.lit(1).alias("is_late"))
-    v = v.join(late, ["log_partition", "log_offset"], "left")
+    v = running_max_before(with_validity(timed), ["camera_id"], ARRIVAL_ORDER, "event_time",
+                           time_bucket(F.col("log_time"), bucket_seconds), out="prior_max")
+    late = F.col("camera_id").isNotNull() & (F.col("prior_max") > F.col("event_time"))
     daily = v.groupBy("camera_id", "event_date").agg(
         F.count("*").alias("frames"),
         F.count_if(F.col("validity") == B.VALIDITY_EMPTY).alias("empty_frames"),
         F.count_if(F.col("validity") == B.VALIDITY_ERROR).alias("error_frames"),
-        F.count_if(F.col("is_late") == 1).alias("late_frames"),
+        F.count_if(late).alias("late_frames"),
         F.count_distinct("image_id").alias("distinct_images"),
     )
     steps = _distinct_time_steps(timed, ["camera_id", "event_date"], bucket_seconds)

@@ -410,3 +410,24 @@ SELECT count(*) AS new_messages, CAST(1000 AS BIGINT) AS threshold, count(*) >=
        10 AS epochs, 8 AS batch_size, 640 AS image_size
 FROM frame_log
 """
+
+CAMERA_HEALTH_DAILY_SQL = FRAME_STATES_CTE + r"""
+, f AS (
+  SELECT t.*, v.validity, CAST(t.event_time AS DATE) AS event_date,
+         max(t.event_time) OVER (PARTITION BY t.camera_id ORDER BY t.log_time, t.log_partition, t.log_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM timed t JOIN validity v USING (log_partition, log_offset)
+  WHERE t.event_time IS NOT NULL
+), d AS (SELECT DISTINCT camera_id, event_date, event_time FROM f)
+, g AS (SELECT camera_id, event_date,
+               max(epoch_us(event_time) - epoch_us(prev)) / 1e6 AS max_gap_s
+        FROM (SELECT *, lag(event_time) OVER (PARTITION BY camera_id, event_date ORDER BY event_time) AS prev FROM d)
+        GROUP BY camera_id, event_date)
+SELECT f.camera_id, f.event_date, count(*) AS frames,
+       count(*) FILTER (WHERE validity = 'empty') AS empty_frames,
+       count(*) FILTER (WHERE validity = 'error') AS error_frames,
+       count(*) FILTER (WHERE f.camera_id IS NOT NULL AND prior_max > event_time) AS late_frames,
+       count(DISTINCT image_id) AS distinct_images, any_value(g.max_gap_s) AS max_gap_s
+FROM f LEFT JOIN g ON g.camera_id IS NOT DISTINCT FROM f.camera_id AND g.event_date = f.event_date
+GROUP BY f.camera_id, f.event_date
+"""
