@@ -431,3 +431,66 @@ SELECT f.camera_id, f.event_date, count(*) AS frames,
 FROM f LEFT JOIN g ON g.camera_id IS NOT DISTINCT FROM f.camera_id AND g.event_date = f.event_date
 GROUP BY f.camera_id, f.event_date
 """
+
+BOX_CORNERS_SQL = BOXES_CTE + r"""
+SELECT log_partition, log_offset, CAST(obj_no AS INTEGER) AS obj_no, class_id,
+       (CAST(xc AS DOUBLE) - CAST(w AS DOUBLE) / 2) * 1280 AS x1,
+       (CAST(yc AS DOUBLE) - CAST(h AS DOUBLE) / 2) * 720 AS y1,
+       (CAST(xc AS DOUBLE) + CAST(w AS DOUBLE) / 2) * 1280 AS x2,
+       (CAST(yc AS DOUBLE) + CAST(h AS DOUBLE) / 2) * 720 AS y2,
+       ((CAST(xc AS DOUBLE) + CAST(w AS DOUBLE) / 2) * 1280 - (CAST(xc AS DOUBLE) - CAST(w AS DOUBLE) / 2) * 1280)
+       * ((CAST(yc AS DOUBLE) + CAST(h AS DOUBLE) / 2) * 720 - (CAST(yc AS DOUBLE) - CAST(h AS DOUBLE) / 2) * 720)
+         AS bbox_area
+FROM ok_boxes WHERE class_id IS NOT NULL
+"""
+
+BOX_CLASS_NAMES_SQL = BOXES_CTE + r"""
+SELECT log_partition, log_offset, CAST(obj_no AS INTEGER) AS obj_no, class_id,
+       CASE class_id WHEN 0 THEN 'motorbike' WHEN 1 THEN 'car' WHEN 2 THEN 'bus' WHEN 3 THEN 'container'
+            ELSE 'other' END AS live_name,
+       CASE class_id WHEN 0 THEN 'motorcycle' WHEN 1 THEN 'car' WHEN 2 THEN 'bus' WHEN 3 THEN 'truck' END
+         AS batch_name,
+       coalesce(class_id BETWEEN 0 AND 3, false) AS known
+FROM ok_boxes
+"""
+
+CAMERA_GEOMETRY_LOOKUP_SQL = FRAMES_CTE + r"""
+, counts AS (SELECT camera_id, count(*) AS frames FROM timed GROUP BY camera_id),
+ids AS (SELECT camera_id FROM cameras UNION SELECT camera_id FROM counts)
+SELECT i.camera_id, CASE WHEN g.geometry_id IS NOT NULL THEN c.geometry_id END AS geometry_id,
+       CASE WHEN c.camera_id IS NULL THEN 'unregistered' WHEN c.geometry_id IS NULL THEN 'unmapped'
+            WHEN g.geometry_id IS NULL THEN 'missing_geometry' ELSE 'mapped' END AS state,
+       coalesce(n.frames, 0) AS frames
+FROM ids i LEFT JOIN cameras c USING (camera_id) LEFT JOIN counts n USING (camera_id)
+LEFT JOIN road_geometry g ON g.geometry_id = c.geometry_id
+"""
+
+STORED_BOXES_TO_OBJECTS_SQL = r"""
+WITH s AS (
+  SELECT camera_id, image_id, boxes,
+         boxes IS NULL OR len(boxes) = 0
+         OR list_bool_and(list_transform(boxes, lambda b: b IS NOT NULL AND len(b) >= 5
+                                         AND list_bool_and(list_transform(b[1:5], lambda x: x IS NOT NULL))))
+           AS valid
+  FROM frame_store
+)
+SELECT camera_id, image_id, coalesce(valid, false) AS valid,
+       CASE WHEN coalesce(valid, false) THEN CAST(coalesce(len(boxes), 0) AS INTEGER) END AS n_objects,
+       CASE WHEN coalesce(valid, false) THEN
+         coalesce(list_transform(boxes, lambda b: {'class_id': CAST(trunc(b[1]) AS INTEGER), 'bbox': b[2:5]}), [])
+       END AS objects
+FROM s
+"""
+
+ROAD_SHAPE_CATALOG_SQL = r"""
+WITH s AS (
+  SELECT geometry_id, unnest(shapes) AS shape, unnest(range(len(shapes))) AS shape_no
+  FROM road_geometry WHERE len(shapes) > 0
+), p AS (SELECT geometry_id, CAST(shape_no AS INTEGER) AS shape_no, shape.label AS label, shape.points AS pts FROM s)
+SELECT geometry_id, shape_no, label, CAST(len(pts) AS INTEGER) AS n_points, len(pts) >= 3 AS batch_usable,
+       coalesce(label = 'road', false) AS live_road,
+       CASE WHEN len(pts) >= 3 THEN abs(list_sum(list_transform(range(len(pts)),
+            lambda i: pts[i + 1][1] * pts[(i + 1) % len(pts) + 1][2]
+                      - pts[(i + 1) % len(pts) + 1][1] * pts[i + 1][2])) / 2) ELSE 0.0 END AS area
+FROM p
+"""
