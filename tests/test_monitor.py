@@ -82,3 +82,35 @@ def test_stream_equals_batch_in_order(spark, small_dir):
     cols = ["log_partition", "log_offset", "traffic_status", "density", "count_car", "count_bus"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     shutil.rmtree(root)
+
+
+def test_live_query_stops_after_data_is_drained(spark, small_dir):
+    from roadsight.operators.geometry import road_pixel_area
+    from roadsight.sources.tables import read_table
+    root = tempfile.mkdtemp(prefix="roadsight-drain-")
+    read_table(spark, small_dir, "frame_log").write.parquet(f"{root}/log")
+    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
+    rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
+    q = (rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck")
+         .trigger(processingTime="1 second").start(f"{root}/out"))
+    J.run_until_drained(spark, q, timeout_s=120)
+    assert not q.isActive
+    assert spark.read.parquet(f"{root}/out").count() == frames(parse_frame_log(
+        read_table(spark, small_dir, "frame_log"))).count()
+    shutil.rmtree(root)
+
+
+def test_parse_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
+    from roadsight.sources.tables import read_table
+    log = read_table(spark, odd_dir, "frame_log")
+    root = tempfile.mkdtemp(prefix="roadsight-parse-")
+    for p in (0, 1):  # first half of the partitions, then a restart after the rest arrives
+        log.where(F.col("log_partition") % 2 == p).write.parquet(f"{root}/log/half={p}")
+        for q in J.start_parse_stream(read_log_stream(spark, f"{root}/log"), f"{root}/frames",
+                                      f"{root}/quarantine", f"{root}/ck", drain=True):
+            q.awaitTermination()
+    got = spark.read.parquet(f"{root}/frames").select("log_partition", "log_offset").unionByName(
+        spark.read.parquet(f"{root}/quarantine").select("log_partition", "log_offset"))
+    assert got.count() == log.count()
+    assert got.distinct().count() == log.count()
+    shutil.rmtree(root)
