@@ -223,3 +223,27 @@ def merge_last_state(state: DataFrame, newer: DataFrame) -> DataFrame:
         F.struct(*[c for c in state.columns if c != "camera_id"]),
         F.struct("event_time", "log_partition", "log_offset", "_new")).alias("s"))
     return best.select("camera_id", "s.*")
+
+
+INSIGHT_SCHEMA = (
+    "counts struct<motorbike:int,car:int,bus:int,container:int>, "
+    "speeds struct<motorbike:double,car:double,bus:double,container:double>, "
+    "density double, traffic_status string, alert_message string"
+)
+
+
+def flatten_insights(df: DataFrame, column: str = "insights") -> DataFrame:
+    """Read monitor rows stored as insight JSON text into the typed monitor columns.
+
+    Counts become int, speeds and density float, status and alert text; the
+    JSON is parsed once and the other columns of ``df`` are kept.
+    """
+    parsed = df.withColumn("_i", F.from_json(F.col(column), INSIGHT_SCHEMA))
+    return parsed.select(
+        *[c for c in df.columns if c != column],
+        F.col("_i.traffic_status").alias("traffic_status"),
+        F.col("_i.density").cast("float").alias("density"),
+        F.col("_i.alert_message").alias("alert_message"),
+        *[F.col(f"_i.counts.{n}").alias(f"count_{n}") for n in B.LIVE_CLASSES],
+        *[F.col(f"_i.speeds.{n}").cast("float").alias(f"speed_{n}") for n in B.LIVE_CLASSES],
+    )

@@ -78,3 +78,12 @@ def read_training_logs(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(typ).alias(dst))
     return raw.select(*cols)
+
+
+def read_image_files(spark: SparkSession, path: str) -> DataFrame:
+    """Frame images stored as files, decoded by Spark's image source (invalid files dropped).
+
+    Columns: origin (file path), width, height, n_channels, mode, data (pixel
+    bytes in BGR order).
+    """
+    return spark.read.format("image").option("dropInvalid", True).load(path).select("image.*")

@@ -114,3 +114,39 @@ def test_parse_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
     assert got.count() == log.count()
     assert got.distinct().count() == log.count()
     shutil.rmtree(root)
+
+
+def test_progress_is_recorded_and_flattened(spark, small_dir):
+    from roadsight.operators.geometry import road_pixel_area
+    from roadsight.operators.telemetry import batch_progress
+    from roadsight.sources.tables import read_table
+    from roadsight.streaming.progress import record_progress
+    root = tempfile.mkdtemp(prefix="roadsight-progress-")
+    read_table(spark, small_dir, "frame_log").write.parquet(f"{root}/log")
+    recorder = record_progress(spark, f"{root}/progress")
+    try:
+        live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
+        rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
+        J.start_monitor_stream(rows, f"{root}/out", f"{root}/ck", drain=True).awaitTermination()
+    finally:
+        spark.streams.removeListener(recorder)
+    import time
+    deadline = time.time() + 30
+    def written():
+        return os.path.isdir(f"{root}/progress") and any(
+            n.endswith(".parquet") for n in os.listdir(f"{root}/progress"))
+    while not written() and time.time() < deadline:
+        time.sleep(0.5)
+    bp = batch_progress(spark.read.parquet(f"{root}/progress")).collect()
+    assert bp and sum(r.num_input_rows for r in bp) > 0
+    shutil.rmtree(root)
+
+
+def test_flatten_insights(spark):
+    from roadsight.operators.monitor import flatten_insights
+    # a made-up stored insight record for the test
+    text = ('{"counts": {"motorbike": 1, "car": 2, "bus": 0, "container": 0}, "speeds": {"motorbike": 3.5, '
+            '"car": 0.0, "bus": 0.0, "container": 0.0}, "density": 0.3, "traffic_status": "CROWDED", '
+            '"alert_message": "Crowded!"}')
+    r = flatten_insights(spark.createDataFrame([("cam_01", text)], "camera_id string, insights string")).first()
+    assert (r.count_car, r.traffic_status, r.speed_motorbike) == (2, "CROWDED", 3.5)
