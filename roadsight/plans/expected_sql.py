@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what some jobs return, written independently of the
+"""DuckDB SQL stating what some jobs return, written independently of the
 Spark code (DuckDB's own JSON functions and window functions). Tables are
 expected as views under their own names. Tests compare each job with it."""
 

@@ -59,7 +59,7 @@ def test_stream_equals_batch_in_order(spark, small_dir):
     from roadsight.operators.geometry import road_pixel_area
     log = read_table(spark, small_dir, "frame_log")
     live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
-    # keep frames whose arrival order matches event order per camera, as the contract for equality requires
+    # the log is fed in arrival order; counts, status and density must equal the batch job
     parsed = parse_frame_log(log)
     batch = MO.monitor_rows(MO.monitor_frames(frames(parsed), live))
     root = tempfile.mkdtemp(prefix="roadsight-stream-")
