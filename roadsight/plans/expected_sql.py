@@ -494,3 +494,14 @@ SELECT geometry_id, shape_no, label, CAST(len(pts) AS INTEGER) AS n_points, len(
                       - pts[(i + 1) % len(pts) + 1][1] * pts[i + 1][2])) / 2) ELSE 0.0 END AS area
 FROM p
 """
+
+PUBLISH_FRAME_MESSAGES_SQL = r"""
+WITH o AS (""" + STORED_BOXES_TO_OBJECTS_SQL + r"""),
+r AS (""" + MESSAGE_PARTITION_ROUTING_SQL + r""")
+SELECT s.camera_id, s.image_id, r.log_partition, encode(s.camera_id) AS msg_key,
+       CASE WHEN octet_length(s.image) > 0 THEN to_base64(s.image) END AS image_b64,
+       o.objects
+FROM frame_store s JOIN o ON o.camera_id = s.camera_id AND o.image_id = s.image_id
+JOIN r ON r.camera_id = s.camera_id
+WHERE o.valid
+"""
