@@ -113,11 +113,16 @@ def cumulative_progress(bp: DataFrame) -> DataFrame:
 
 
 def first_data_batches(bp: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` data batches of each run and how many data batches followed.
+
+    The top-k is a ranked filter (limited per partition before the shuffle);
+    the per-run total is a separate aggregation joined back on the few rows.
+    """
     d = bp.where(F.col("num_input_rows") > 0)
     w = Window.partitionBy("run_id").orderBy("batch_id")
-    ranked = (d.withColumn("seq", F.row_number().over(w))
-              .withColumn("_total", F.count("*").over(Window.partitionBy("run_id"))))
-    return ranked.where(F.col("seq") <= k).select(
+    top = d.withColumn("seq", F.row_number().over(w)).where(F.col("seq") <= k)
+    totals = d.groupBy("run_id").agg(F.count("*").alias("_total"))
+    return top.join(totals, "run_id").select(
         "run_id", F.col("seq").cast("int").alias("seq"), "batch_id", "num_input_rows", "process_rate",
         F.greatest(F.col("_total") - k, F.lit(0)).cast("long").alias("remaining"))
 
