@@ -247,3 +247,23 @@ def flatten_insights(df: DataFrame, column: str = "insights") -> DataFrame:
         *[F.col(f"_i.counts.{n}").alias(f"count_{n}") for n in B.LIVE_CLASSES],
         *[F.col(f"_i.speeds.{n}").cast("float").alias(f"speed_{n}") for n in B.LIVE_CLASSES],
     )
+
+
+def hourly_speed_profile(f: DataFrame) -> DataFrame:
+    """Matched live box speeds per camera, UTC date, hour and live class.
+
+    One row per (camera_id, event_date, hour_of_day, class_name) with matched
+    boxes: boxes, mean and maximum speed, and the share of boxes standing
+    still (speed 0.0). Built from the speed matches of linked frames.
+    """
+    m = f.where(F.col("linked")).select(
+        "camera_id", "event_time", F.explode("matches").alias("m")).where(F.col("m.matched"))
+    m = (m.withColumn("event_date", TC.utc_date(F.col("event_time")))
+         .withColumn("hour_of_day", TC.utc_hour(F.col("event_time")))
+         .withColumn("class_name", B.live_class_name(F.col("m.class_id"))))
+    return m.groupBy("camera_id", "event_date", "hour_of_day", "class_name").agg(
+        F.count("*").alias("boxes"),
+        F.avg("m.speed_kmh").alias("avg_speed_kmh"),
+        F.max("m.speed_kmh").alias("max_speed_kmh"),
+        (F.count_if(F.col("m.speed_kmh") == 0.0) / F.count("*")).alias("still_share"),
+    )

@@ -61,3 +61,8 @@ def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic status counts and density per camera, date and hour."""
     return MO.hourly_status_profile(monitored_frames(spark, base_dir))
+
+
+def hourly_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched live speeds per camera, date, hour and class, for the dashboard."""
+    return MO.hourly_speed_profile(monitored_frames(spark, base_dir))

@@ -150,3 +150,11 @@ def test_flatten_insights(spark):
             '"alert_message": "Crowded!"}')
     r = flatten_insights(spark.createDataFrame([("cam_01", text)], "camera_id string, insights string")).first()
     assert (r.count_car, r.traffic_status, r.speed_motorbike) == (2, "CROWDED", 3.5)
+
+
+def test_hourly_speed_profile_matches_box_speeds(spark, small_dir):
+    from roadsight.plans import monitor as PM
+    prof = PM.hourly_speed_profile(spark, small_dir)
+    speeds = PM.box_nearest_match_speeds(spark, small_dir).where("matched")
+    assert prof.agg(F.sum("boxes")).first()[0] == speeds.count()
+    assert prof.where((F.col("still_share") < 0) | (F.col("still_share") > 1)).count() == 0
