@@ -158,3 +158,23 @@ def test_hourly_speed_profile_matches_box_speeds(spark, small_dir):
     speeds = PM.box_nearest_match_speeds(spark, small_dir).where("matched")
     assert prof.agg(F.sum("boxes")).first()[0] == speeds.count()
     assert prof.where((F.col("still_share") < 0) | (F.col("still_share") > 1)).count() == 0
+
+
+def test_stream_speeds_equal_batch_when_arrivals_follow_event_time(spark, small_dir):
+    from roadsight.operators.geometry import road_pixel_area
+    from roadsight.sources.tables import read_table
+    log = read_table(spark, small_dir, "frame_log")
+    times = parse_frame_log(log).select("log_partition", "log_offset", "event_time")
+    # arrival time := event time, so per camera the arrival order is the event order
+    ordered = (log.join(times, ["log_partition", "log_offset"])
+               .withColumn("log_time", F.coalesce("event_time", "log_time")).drop("event_time"))
+    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
+    batch = MO.monitor_rows(MO.monitor_frames(frames(parse_frame_log(ordered)), live))
+    root = tempfile.mkdtemp(prefix="roadsight-order-")
+    ordered.write.parquet(f"{root}/log")
+    rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
+    J.start_monitor_stream(rows, f"{root}/out", f"{root}/ck", drain=True).awaitTermination()
+    streamed = spark.read.parquet(f"{root}/out")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
+    shutil.rmtree(root)
