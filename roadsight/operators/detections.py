@@ -35,6 +35,6 @@ def detections_table(det: DataFrame) -> DataFrame:
 def write_detections(det: DataFrame, path: str) -> None:
     """Write the fact table partitioned by event date, replacing only the dates present."""
     from roadsight.functions.timecols import utc_date
-    det.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (detections_table(det).withColumn("event_date", utc_date(F.col("event_time")))
-        .write.mode("overwrite").partitionBy("event_date").parquet(path))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date").parquet(path))

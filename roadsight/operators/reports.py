@@ -228,5 +228,5 @@ def write_report(df: DataFrame, path: str, date_col: str = "event_date",
     out = df
     if as_timestamp:
         out = out.withColumn(f"{date_col}_ts", F.col(date_col).cast("timestamp"))
-    out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.write.mode("overwrite").partitionBy(date_col).format(fmt).save(path)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col).format(fmt).save(path))

@@ -92,9 +92,8 @@ def write_parsed(parsed: DataFrame, frames_path: str, quarantine_path: str) -> N
     Dynamic partition overwrite replaces only the dates present, so a rerun
     over the same log replaces its rows instead of duplicating them.
     """
-    spark = parsed.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (frames(parsed).drop("msg_key")
         .withColumn("event_date", utc_date(F.col("event_time")))
-        .write.mode("overwrite").partitionBy("event_date").parquet(frames_path))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date").parquet(frames_path))
     rejected(parsed).write.mode("overwrite").parquet(quarantine_path)

@@ -65,3 +65,16 @@ def test_monitor_batch_rerun_and_state_upsert(spark, small_dir):
     with open(os.path.join(state, "CURRENT")) as fh:
         rows = spark.read.parquet(fh.read().strip())
     assert rows.count() == rows.select("camera_id").distinct().count() > 0
+
+
+def test_parsed_frames_and_quarantine_are_written(spark, odd_dir):
+    from roadsight.sources.frame_log import parse_frame_log, write_parsed
+    from roadsight.sources.tables import read_table
+    out = tempfile.mkdtemp(prefix="roadsight-parsed-")
+    parsed = parse_frame_log(read_table(spark, odd_dir, "frame_log"))
+    write_parsed(parsed, f"{out}/frames", f"{out}/quarantine")
+    write_parsed(parsed, f"{out}/frames", f"{out}/quarantine")
+    ok = spark.read.parquet(f"{out}/frames")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert ok.count() + bad.count() == parsed.count()
+    assert "event_date" in ok.columns and bad.columns == ["log_partition", "log_offset", "log_time", "msg_key"]
