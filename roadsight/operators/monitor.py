@@ -4,12 +4,12 @@ speeds from frame-to-frame box matching, plus reports built on its rows.
 Speeds need each camera's previous usable frame. In batch that is an exact
 ordered scan (``sequence.previous_row``) that stays parallel for a hot
 camera; in a stream the same expressions run after a keyed state step
-(``streaming.monitor``).
+(``streaming.jobs``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadsight.functions import boxes as B
@@ -17,7 +17,7 @@ from roadsight.functions import timecols as TC
 from roadsight.operators.frames import class_count_columns, with_validity
 from roadsight.operators.geometry import LIVE_DEFAULT_ROAD_PX
 from roadsight.operators.joins import dimension_join
-from roadsight.operators.sequence import previous_row, time_bucket
+from roadsight.operators.sequence import previous_row, running_max_before, time_bucket
 
 # Speed matching constants of the live monitor.
 PIXELS_PER_METRE = 20.0
@@ -170,7 +170,6 @@ def camera_last_state(f: DataFrame) -> DataFrame:
 
 def congestion_episodes(f: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Maximal runs of consecutive CROWDED/JAMMED frames per camera (ERROR rows skipped)."""
-    from roadsight.operators.sequence import running_max_before
     rows = f.where(F.col("event_time").isNotNull() & (F.col("traffic_status") != "ERROR")).select(
         "camera_id", "event_time", "log_time", "log_partition", "log_offset", "traffic_status", "density",
         F.col("traffic_status").isin("CROWDED", "JAMMED").alias("hot"))

@@ -89,7 +89,6 @@ def rect(x1, y1, x2, y2):
 
 
 def test_union_area_and_box_overlap(spark):
-    from pyspark.sql import functions as F
     geoms = {
         "overlap": [("road", rect(0, 0, 10, 10)), ("x", rect(5, 5, 15, 15))],
         "nested": [("road", rect(0, 0, 10, 10)), ("road", rect(2, 2, 4, 4))],
