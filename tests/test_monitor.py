@@ -178,3 +178,14 @@ def test_stream_speeds_equal_batch_when_arrivals_follow_event_time(spark, small_
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     shutil.rmtree(root)
+
+
+def test_drained_window_counts_equal_batch_windows(spark, small_dir):
+    from roadsight.operators.geometry import road_pixel_area
+    from roadsight.plans.streams import stream_window_counts
+    from roadsight.sources.tables import read_table
+    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
+    batch = J.window_counts(J.occupancy_rows(read_table(spark, small_dir, "frame_log"), live))
+    got = stream_window_counts(spark, small_dir)
+    assert got.count() == batch.count()
+    assert got.select(*batch.columns).exceptAll(batch).count() == 0
