@@ -188,7 +188,7 @@ def congestion_episodes(f: DataFrame, bucket_seconds: int = 300) -> DataFrame:
         F.count("*").alias("frames"),
         F.count_if(F.col("traffic_status") == "JAMMED").alias("jammed_frames"),
         F.max("event_time").alias("end_time"),
-        F.max(F.col("density").cast("double")).alias("max_density"),
+        F.max(F.col("density").cast("float").cast("double")).alias("max_density"),
     ).select("camera_id", F.col("episode.log_partition").alias("start_partition"),
              F.col("episode.log_offset").alias("start_offset"),
              F.col("episode.event_time").alias("start_time"), "end_time", "frames",
@@ -200,7 +200,8 @@ def hourly_status_profile(f: DataFrame) -> DataFrame:
         "event_date", TC.utc_date(F.col("event_time"))).withColumn(
         "hour_of_day", TC.utc_hour(F.col("event_time")))
     ok = F.col("traffic_status") != "ERROR"
-    dens = F.col("density").cast("double")
+    # the density published in the monitor rows is a 32-bit float
+    dens = F.col("density").cast("float").cast("double")
     return g.groupBy("camera_id", "event_date", "hour_of_day").agg(
         F.count("*").alias("frames"),
         F.count_if(F.col("traffic_status") == "NORMAL").alias("normal"),

@@ -505,3 +505,146 @@ FROM frame_store s JOIN o ON o.camera_id = s.camera_id AND o.image_id = s.image_
 JOIN r ON r.camera_id = s.camera_id
 WHERE o.valid
 """
+
+# Live road pixels per registered camera by testing every pixel of the frame
+# against every edge of the camera's eligible shapes (winding number or on an edge).
+LIVE_PX_CTE = r"""
+, sh AS (
+  SELECT c.camera_id, s.shape_no, s.sh.points AS pts
+  FROM cameras c JOIN (SELECT geometry_id, unnest(shapes) AS sh, unnest(range(len(shapes))) AS shape_no
+                       FROM road_geometry WHERE len(shapes) > 0) s ON s.geometry_id = c.geometry_id
+  WHERE len(s.sh.points) >= 3 AND (s.sh.label = 'road' OR s.sh.label = c.camera_id)
+), edge AS (
+  SELECT camera_id, shape_no,
+         trunc(pts[i][1]) AS x0, trunc(pts[i][2]) AS y0,
+         trunc(pts[i % len(pts) + 1][1]) AS x1, trunc(pts[i % len(pts) + 1][2]) AS y1
+  FROM sh, LATERAL (SELECT unnest(range(1, len(pts) + 1)) AS i)
+), lattice AS (SELECT x, y FROM range(0, 1280) t1(x), range(0, 720) t2(y)),
+hits AS (
+  SELECT e.camera_id, e.shape_no, p.x, p.y,
+         sum(CASE WHEN e.y0 <= p.y AND e.y1 > p.y
+                       AND (e.x1 - e.x0) * (p.y - e.y0) - (p.x - e.x0) * (e.y1 - e.y0) > 0 THEN 1
+                  WHEN e.y0 > p.y AND e.y1 <= p.y
+                       AND (e.x1 - e.x0) * (p.y - e.y0) - (p.x - e.x0) * (e.y1 - e.y0) < 0 THEN -1
+                  ELSE 0 END) AS wind,
+         bool_or((e.x1 - e.x0) * (p.y - e.y0) - (p.x - e.x0) * (e.y1 - e.y0) = 0
+                 AND p.x BETWEEN least(e.x0, e.x1) AND greatest(e.x0, e.x1)) AS on_edge
+  FROM edge e JOIN lattice p ON p.y BETWEEN least(e.y0, e.y1) AND greatest(e.y0, e.y1)
+  GROUP BY ALL
+), covered AS (SELECT camera_id, count(DISTINCT (x, y)) AS px FROM hits WHERE wind <> 0 OR on_edge GROUP BY camera_id),
+live_px AS (
+  SELECT c.camera_id,
+         CASE WHEN e.camera_id IS NULL THEN 921600 ELSE coalesce(v.px, 0) END AS road_px,
+         e.camera_id IS NULL AS defaulted
+  FROM cameras c LEFT JOIN (SELECT DISTINCT camera_id FROM sh) e USING (camera_id)
+  LEFT JOIN covered v USING (camera_id)
+)
+"""
+
+ROAD_PIXEL_AREA_SQL = "WITH frame AS (SELECT 1280 AS width, 720 AS height)" + LIVE_PX_CTE + r"""
+SELECT camera_id, CAST(road_px AS BIGINT) AS road_px, defaulted FROM live_px
+"""
+
+# Occupancy per frame: usable box pixel areas over the camera's road pixels.
+OCCUPANCY_CTE = BOXES_CTE + LIVE_PX_CTE + r"""
+, areas AS (
+  SELECT log_partition, log_offset,
+         sum(CAST(trunc(CAST(w AS DOUBLE) * 1280) AS BIGINT) * CAST(trunc(CAST(h AS DOUBLE) * 720) AS BIGINT)) AS px
+  FROM ok_boxes GROUP BY log_partition, log_offset
+), per_frame AS (
+  SELECT log_partition, log_offset,
+         bool_or(box_state IN ('null_object', 'bad_box')) AS broken,
+         bool_or(box_state = 'null_object') AS has_null,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 0) AS c0,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 1) AS c1,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 2) AS c2,
+         count(*) FILTER (WHERE box_state = 'ok' AND class_id = 3) AS c3
+  FROM boxes GROUP BY log_partition, log_offset
+), occ AS (
+  SELECT t.log_partition, t.log_offset, t.camera_id, t.raw_time, t.event_time,
+         CASE WHEN coalesce(len(t.objs), 0) = 0 THEN 'empty' WHEN p.broken THEN 'error' ELSE 'ok' END AS validity,
+         p.has_null, p.c0, p.c1, p.c2, p.c3,
+         CAST(coalesce(l.road_px, 921600) AS BIGINT) AS road_px,
+         CAST(coalesce(a.px, 0) AS BIGINT) AS box_all
+  FROM timed t LEFT JOIN per_frame p USING (log_partition, log_offset)
+  LEFT JOIN areas a USING (log_partition, log_offset)
+  LEFT JOIN live_px l ON l.camera_id = t.camera_id
+), status AS (
+  SELECT *,
+         CASE WHEN validity = 'error' THEN NULL ELSE box_all END AS box_px,
+         CASE WHEN validity = 'error' THEN 0.0 ELSE box_all / road_px END AS density_raw,
+         CASE WHEN validity = 'error' THEN 0.0
+              ELSE sign(box_all) * ((2 * abs(box_all) * 10000 + road_px) // (2 * road_px)) / 10000.0 END AS density,
+         CASE WHEN validity = 'error' THEN 'ERROR'
+              WHEN box_all / road_px > 0.5 THEN 'JAMMED'
+              WHEN box_all / road_px > 0.25 THEN 'CROWDED' ELSE 'NORMAL' END AS traffic_status
+  FROM occ
+)
+"""
+
+FRAME_OCCUPANCY_SQL = OCCUPANCY_CTE + r"""
+SELECT log_partition, log_offset, camera_id, road_px, box_px, density_raw, density FROM status
+"""
+
+ALERT_TEXT = r"""
+       CASE traffic_status WHEN 'JAMMED' THEN 'Jammed!' WHEN 'CROWDED' THEN 'Crowded!'
+            WHEN 'ERROR' THEN 'Invalid frame: ' || CASE WHEN has_null THEN 'null_object' ELSE 'bad_box' END END
+         AS alert_message"""
+
+FRAME_TRAFFIC_STATUS_SQL = OCCUPANCY_CTE + r"""
+SELECT log_partition, log_offset, camera_id, traffic_status,""" + ALERT_TEXT + r"""
+FROM status
+"""
+
+HOURLY_STATUS_PROFILE_SQL = OCCUPANCY_CTE + r"""
+SELECT camera_id, CAST(event_time AS DATE) AS event_date, CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+       count(*) AS frames, count(*) FILTER (WHERE traffic_status = 'NORMAL') AS normal,
+       count(*) FILTER (WHERE traffic_status = 'CROWDED') AS crowded,
+       count(*) FILTER (WHERE traffic_status = 'JAMMED') AS jammed,
+       count(*) FILTER (WHERE traffic_status = 'ERROR') AS errors,
+       avg(CAST(CAST(density AS FLOAT) AS DOUBLE)) FILTER (WHERE traffic_status <> 'ERROR') AS avg_density,
+       max(CAST(CAST(density AS FLOAT) AS DOUBLE)) FILTER (WHERE traffic_status <> 'ERROR') AS max_density
+FROM status WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+REALTIME_MONITOR_BATCH_SQL = LINKS_CTE + LIVE_PX_CTE + r"""
+, areas AS (
+  SELECT log_partition, log_offset,
+         sum(CAST(trunc(CAST(w AS DOUBLE) * 1280) AS BIGINT) * CAST(trunc(CAST(h AS DOUBLE) * 720) AS BIGINT)) AS px
+  FROM ok_boxes GROUP BY log_partition, log_offset
+), mon AS (
+  SELECT t.log_partition, t.log_offset, t.camera_id, t.raw_time, v.validity, v.has_null,
+         v.c0, v.c1, v.c2, v.c3,
+         CAST(coalesce(l.road_px, 921600) AS BIGINT) AS road_px, CAST(coalesce(a.px, 0) AS BIGINT) AS box_all
+  FROM timed t JOIN validity v USING (log_partition, log_offset)
+  LEFT JOIN areas a USING (log_partition, log_offset)
+  LEFT JOIN live_px l ON l.camera_id = t.camera_id
+), st AS (
+  SELECT *,
+         CASE WHEN validity = 'error' THEN 0.0
+              ELSE sign(box_all) * ((2 * abs(box_all) * 10000 + road_px) // (2 * road_px)) / 10000.0 END AS density,
+         CASE WHEN validity = 'error' THEN 'ERROR'
+              WHEN box_all / road_px > 0.5 THEN 'JAMMED'
+              WHEN box_all / road_px > 0.25 THEN 'CROWDED' ELSE 'NORMAL' END AS traffic_status
+  FROM mon
+), sp AS (
+  SELECT log_partition, log_offset,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 0) AS s0,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 1) AS s1,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 2) AS s2,
+         avg(speed_kmh) FILTER (WHERE matched AND class_id = 3) AS s3
+  FROM speeds GROUP BY log_partition, log_offset
+)
+SELECT st.log_partition, st.log_offset, st.camera_id, st.raw_time AS timestamp, st.traffic_status,
+       CAST(st.density AS FLOAT) AS density,""" + ALERT_TEXT + r""",
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c0, 0) AS INTEGER) END AS count_motorbike,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c1, 0) AS INTEGER) END AS count_car,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c2, 0) AS INTEGER) END AS count_bus,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(c3, 0) AS INTEGER) END AS count_container,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(round(sp.s0, 2), 0.0) AS FLOAT) END AS speed_motorbike,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(round(sp.s1, 2), 0.0) AS FLOAT) END AS speed_car,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(round(sp.s2, 2), 0.0) AS FLOAT) END AS speed_bus,
+       CASE WHEN validity <> 'error' THEN CAST(coalesce(round(sp.s3, 2), 0.0) AS FLOAT) END AS speed_container
+FROM st LEFT JOIN sp USING (log_partition, log_offset)
+"""
