@@ -561,7 +561,7 @@ OCCUPANCY_CTE = BOXES_CTE + LIVE_PX_CTE + r"""
          count(*) FILTER (WHERE box_state = 'ok' AND class_id = 3) AS c3
   FROM boxes GROUP BY log_partition, log_offset
 ), occ AS (
-  SELECT t.log_partition, t.log_offset, t.camera_id, t.raw_time, t.event_time,
+  SELECT t.log_partition, t.log_offset, t.log_time, t.camera_id, t.raw_time, t.event_time,
          CASE WHEN coalesce(len(t.objs), 0) = 0 THEN 'empty' WHEN p.broken THEN 'error' ELSE 'ok' END AS validity,
          p.has_null, p.c0, p.c1, p.c2, p.c3,
          CAST(coalesce(l.road_px, 921600) AS BIGINT) AS road_px,
@@ -648,3 +648,24 @@ SELECT st.log_partition, st.log_offset, st.camera_id, st.raw_time AS timestamp,
        CASE WHEN validity <> 'error' THEN CAST(coalesce(round(sp.s3, 2), 0.0) AS FLOAT) END AS speed_container
 FROM st LEFT JOIN sp USING (log_partition, log_offset)
 """
+
+CONGESTION_EPISODES_SQL = OCCUPANCY_CTE + r"""
+, ordered AS (
+  SELECT *, traffic_status IN ('CROWDED', 'JAMMED') AS hot,
+         lag(traffic_status IN ('CROWDED', 'JAMMED')) OVER w AS prev_hot
+  FROM status WHERE event_time IS NOT NULL AND traffic_status <> 'ERROR'
+  WINDOW w AS (PARTITION BY camera_id ORDER BY event_time, log_time, log_partition, log_offset)
+), runs AS (
+  SELECT *, sum(CASE WHEN hot AND NOT coalesce(prev_hot, false) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY camera_id ORDER BY event_time, log_time, log_partition, log_offset
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM ordered
+)
+SELECT camera_id,
+       arg_min(log_partition, (event_time, log_time, log_partition, log_offset)) AS start_partition,
+       arg_min(log_offset, (event_time, log_time, log_partition, log_offset)) AS start_offset,
+       min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS frames,
+       count(*) FILTER (WHERE traffic_status = 'JAMMED') AS jammed_frames,
+       max(CAST(CAST(density AS FLOAT) AS DOUBLE)) AS max_density
+FROM runs WHERE hot GROUP BY camera_id, episode
+"""
