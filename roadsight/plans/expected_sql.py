@@ -669,3 +669,29 @@ SELECT camera_id,
        max(CAST(CAST(density AS FLOAT) AS DOUBLE)) AS max_density
 FROM runs WHERE hot GROUP BY camera_id, episode
 """
+
+PARSE_FRAME_LOG_STREAM_SQL = PARSE_FRAME_LOG_SQL
+
+CONGESTION_ALERTS_STREAM_SQL = OCCUPANCY_CTE + r"""
+SELECT log_partition, log_offset, camera_id, raw_time AS timestamp, traffic_status,""" + ALERT_TEXT + r""",
+       CAST(density AS FLOAT) AS density
+FROM status WHERE traffic_status IN ('CROWDED', 'JAMMED')
+"""
+
+# Each frame falls in the two one-minute windows, starting every 30 s, that contain it.
+STREAM_WINDOW_COUNTS_SQL = OCCUPANCY_CTE + r"""
+, timed_status AS (
+  SELECT *, CAST(floor(epoch_us(event_time) / 30000000) AS BIGINT) * 30000000 AS slot FROM status
+  WHERE event_time IS NOT NULL
+), win AS (
+  SELECT *, make_timestamp(slot - k * 30000000) AS window_start FROM timed_status, range(0, 2) r(k)
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, camera_id, count(*) AS frames,
+       coalesce(sum(c0) FILTER (WHERE traffic_status <> 'ERROR'), 0) AS count_motorbike,
+       coalesce(sum(c1) FILTER (WHERE traffic_status <> 'ERROR'), 0) AS count_car,
+       coalesce(sum(c2) FILTER (WHERE traffic_status <> 'ERROR'), 0) AS count_bus,
+       coalesce(sum(c3) FILTER (WHERE traffic_status <> 'ERROR'), 0) AS count_container,
+       avg(CAST(density AS DOUBLE)) FILTER (WHERE traffic_status <> 'ERROR') AS avg_density,
+       count(*) FILTER (WHERE traffic_status = 'JAMMED') AS jammed
+FROM win GROUP BY window_start, camera_id
+"""
