@@ -695,3 +695,30 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, camera_id,
        count(*) FILTER (WHERE traffic_status = 'JAMMED') AS jammed
 FROM win GROUP BY window_start, camera_id
 """
+
+# A calibration is usable with 4 distinct points and no three collinear, in pixels or on the ground.
+CALIBRATION_CHECK_SQL = r"""
+WITH c AS (
+  SELECT calib_id, count(*) AS n, count(DISTINCT point_no) AS d,
+         list({'px': pixel_u, 'py': pixel_v, 'gx': ground_x_m, 'gy': ground_y_m} ORDER BY point_no) AS pts
+  FROM ground_calibration GROUP BY calib_id
+), t AS (
+  SELECT *,
+    list_bool_or(list_transform([[1, 2, 3], [1, 2, 4], [1, 3, 4], [2, 3, 4]], lambda k:
+      abs((pts[k[2]].px - pts[k[1]].px) * (pts[k[3]].py - pts[k[1]].py)
+          - (pts[k[2]].py - pts[k[1]].py) * (pts[k[3]].px - pts[k[1]].px))
+      <= 1e-9 * power(greatest(1.0, abs(pts[k[2]].px - pts[k[1]].px) + abs(pts[k[2]].py - pts[k[1]].py),
+                                    abs(pts[k[3]].px - pts[k[1]].px) + abs(pts[k[3]].py - pts[k[1]].py)), 2)))
+      AS pixel_line,
+    list_bool_or(list_transform([[1, 2, 3], [1, 2, 4], [1, 3, 4], [2, 3, 4]], lambda k:
+      abs((pts[k[2]].gx - pts[k[1]].gx) * (pts[k[3]].gy - pts[k[1]].gy)
+          - (pts[k[2]].gy - pts[k[1]].gy) * (pts[k[3]].gx - pts[k[1]].gx))
+      <= 1e-9 * power(greatest(1.0, abs(pts[k[2]].gx - pts[k[1]].gx) + abs(pts[k[2]].gy - pts[k[1]].gy),
+                                    abs(pts[k[3]].gx - pts[k[1]].gx) + abs(pts[k[3]].gy - pts[k[1]].gy)), 2)))
+      AS ground_line
+  FROM c
+)
+SELECT calib_id, CAST(n AS INTEGER) AS n_points,
+       CASE WHEN n = 4 AND d = 4 THEN NOT (pixel_line OR ground_line) ELSE false END AS usable
+FROM t
+"""
