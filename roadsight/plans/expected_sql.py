@@ -722,3 +722,24 @@ SELECT calib_id, CAST(n AS INTEGER) AS n_points,
        CASE WHEN n = 4 AND d = 4 THEN NOT (pixel_line OR ground_line) ELSE false END AS usable
 FROM t
 """
+
+DETECTOR_LABEL_TEXT_SQL = BOXES_CTE + r"""
+, kept AS (
+  SELECT camera_id, image_id,
+         arg_min(log_partition, (log_time, log_partition, log_offset)) AS kp,
+         arg_min(log_offset, (log_time, log_partition, log_offset)) AS ko
+  FROM timed WHERE camera_id IS NOT NULL AND image_id IS NOT NULL GROUP BY camera_id, image_id
+), flags AS (
+  SELECT log_partition, log_offset,
+         bool_or(box_state <> 'null_object' AND json_type(e, '$.class_id') = 'NULL') AS null_class,
+         list(printf('%d %.6f %.6f %.6f %.6f', coalesce(class_id, 0),
+                     least(greatest(CAST(xc AS DOUBLE), 0.0), 1.0), least(greatest(CAST(yc AS DOUBLE), 0.0), 1.0),
+                     least(greatest(CAST(w AS DOUBLE), 0.0), 1.0), least(greatest(CAST(h AS DOUBLE), 0.0), 1.0))
+              ORDER BY obj_no) FILTER (WHERE box_state = 'ok') AS lines
+  FROM (SELECT b.*, o.xc, o.yc, o.w, o.h FROM boxes b LEFT JOIN ok_boxes o USING (log_partition, log_offset, obj_no))
+  GROUP BY log_partition, log_offset
+)
+SELECT k.camera_id, k.image_id, NOT coalesce(f.null_class, false) AS ok,
+       CASE WHEN NOT coalesce(f.null_class, false) THEN coalesce(f.lines, []) END AS lines
+FROM kept k LEFT JOIN flags f ON f.log_partition = k.kp AND f.log_offset = k.ko
+"""
