@@ -4,6 +4,7 @@ checkpoint folder used to cut long lineages."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,21 +30,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roads
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only
-    when it is unset (local runs and tests) a fresh local folder is made.
+    A session that runs on one machine may leave it unset and gets a fresh
+    temporary folder. On a cluster no local folder would do, because executors
+    could not read each other's files, so the missing setting is an error.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    current = context._jsc.sc().getCheckpointDir()
     if current.isDefined():
-        return current.get()
-    path = tempfile.mkdtemp(prefix="roadsight-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+        return configured or current.get()
+    if not configured and not re.match(r"local(\[|$)", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = configured or tempfile.mkdtemp(prefix="roadsight-checkpoints-")
+    context.setCheckpointDir(folder)
+    return folder
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
