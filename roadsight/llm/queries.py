@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm import language, mixing, nearest, packing, quality, toxicity
+from roadsight.llm import jaccard, language, mixing, nearest, packing, quality, suffixes, toxicity, windows
 from roadsight.llm.text import held_out
 
 
@@ -60,3 +60,21 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return nearest.top_inner_products(read(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def unrepeated_words(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without 20-word windows that occurred before, as counts and a checksum."""
+    found = windows.remove_repeated_windows(read(spark, tables, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur elsewhere, as counts and a checksum."""
+    found = suffixes.remove_repeated_strings(read(spark, tables, "documents"))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return found.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return jaccard.similar_texts(read(spark, tables, "documents"))
