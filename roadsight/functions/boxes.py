@@ -70,9 +70,10 @@ def pixel_centre_size(xc: Column, yc: Column, w: Column, h: Column) -> list[Colu
     """Whole-pixel centre and size on the live frame, each truncated toward zero.
 
     The 32-bit inputs are widened to double first, so 0.35 gives 447, not 448.
+    A value beyond the range of whole pixels gives NULL.
     """
     def trunc(x: Column, scale: int) -> Column:
-        return (x.cast("double") * F.lit(float(scale))).cast("int")
+        return (x.cast("double") * F.lit(float(scale))).try_cast("int")
 
     return [trunc(xc, LIVE_WIDTH), trunc(yc, LIVE_HEIGHT), trunc(w, LIVE_WIDTH), trunc(h, LIVE_HEIGHT)]
 

@@ -62,7 +62,9 @@ def rect_union_overlap(segments: Column, x1: Column, y1: Column, x2: Column, y2:
     near = F.filter(segments, lambda s: (s["xa"] < x2) & (s["xb"] > x1))
     total = F.coalesce(F.aggregate(
         near, F.lit(0.0), lambda acc, s: acc + rect_segment_overlap(s, x1, y1, x2, y2)), F.lit(0.0))
-    return F.when((x2 > x1) & (y2 > y1), F.greatest(total, F.lit(0.0))).otherwise(F.lit(0.0))
+    # rounding in the sum must not make the overlap larger than the rectangle
+    inside = F.least(F.greatest(total, F.lit(0.0)), (x2 - x1) * (y2 - y1))
+    return F.when((x2 > x1) & (y2 > y1), inside).otherwise(F.lit(0.0))
 
 
 def project(h: Column, u: Column, v: Column) -> tuple[Column, Column]:

@@ -31,6 +31,11 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def is_number(v: Column) -> Column:
+    """True for a variant that holds a JSON number; text and booleans are not converted."""
+    return F.coalesce(json_type(v).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False))
+
+
 def field(v: Column, path: str) -> Column:
     """Sub-variant at ``path``; SQL NULL when the key is absent."""
     return F.variant_get(v, path, "variant")
@@ -51,12 +56,13 @@ def _inspect_objects(v: Column) -> Column:
     def one(e: Column) -> Column:
         bbox_raw = field(e, "$.bbox")
         bbox = F.try_variant_get(e, "$.bbox", "array<float>")
+        numbers = F.forall(F.try_variant_get(e, "$.bbox", "array<variant>"), is_number)
         is_null_obj = e.isNull() | is_json_null(e)
         state = (
             F.when(is_null_obj, F.lit(BOX_NULL_OBJECT))
             .when(bbox_raw.isNull() | is_json_null(bbox_raw) | (F.size(bbox) == 0), F.lit(BOX_NONE))
             .when(
-                bbox.isNotNull() & (F.size(bbox) == 4) & ~F.exists(bbox, lambda x: x.isNull()),
+                bbox.isNotNull() & (F.size(bbox) == 4) & ~F.exists(bbox, lambda x: x.isNull()) & numbers,
                 F.lit(BOX_OK),
             )
             .otherwise(F.lit(BOX_BAD))
@@ -99,7 +105,9 @@ MESSAGE_SCHEMA = (
     "camera_id variant, timestamp variant, image_id variant, image variant, "
     "objects array<struct<class_id:int,bbox:array<float>>>, _corrupt string"
 )
-JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def decode_message(text: Column) -> Column:
@@ -107,6 +115,12 @@ def decode_message(text: Column) -> Column:
     return F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the whole text is one JSON value in valid UTF-8, with nothing before or after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & alone, F.lit(False))
+
+
 def string_value(v: Column) -> Column:
     """Text of a variant that holds a JSON string, else NULL."""
     return F.when(json_type(v) == "STRING", F.variant_get(v, "$", "string"))

@@ -1,32 +1,29 @@
 """Joins of fact rows to small dimension tables.
 
-A dimension is broadcast only after its row count has been checked against a
-limit; above the limit the join is left to the optimizer (sort-merge, with
-adaptive execution splitting skewed keys).
-
 Derived dimensions (road slab segments, calibration transforms, per-camera
-areas) are persisted before they are counted, so the count and the join share
-one computation; Spark's cache matches equal plans, so later jobs in the same
-session reuse them instead of deriving them again.
+areas) are computed once per join and written to the checkpoint folder, so
+measuring them does not compute them twice. A dimension is broadcast only if
+its measured size allows it; otherwise Spark picks the join.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from roadsight.session import cut_lineage
+
+BROADCAST_BYTES = 64 << 20
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` when it has at most ``max_rows`` rows.
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` when its rows take at most ``max_bytes`` as text.
 
-    Streaming facts are joined the same way (stream-static join).
+    Nothing outlives the join: the next one reads the dimension's sources
+    again and sees their changes. Streaming facts are joined the same way
+    (stream-static join).
     """
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    dim.unpersist()
-    return fact.join(dim, on, how)
+    dim = cut_lineage(dim)
+    size = dim.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return fact.join(F.broadcast(dim) if size <= max_bytes else dim, on, how)

@@ -40,8 +40,11 @@ def frame_road_density(det: DataFrame, camera_areas: DataFrame) -> DataFrame:
 
 
 def window_class_stats(det: DataFrame) -> DataFrame:
-    """Distinct tracks and their mean speed per class in each sliding window and camera."""
-    d = det.where(F.col("class_id").between(0, 3)).select(
+    """Distinct tracks and their mean speed per class in each sliding window and camera.
+
+    A window that holds only other classes has a row of zeros.
+    """
+    d = det.select(
         sliding_window(F.col("event_time")).alias("w"), "camera_id", "class_id",
         "minute_bucket", "track_no", "avg_speed")
     tracks = d.groupBy("w", "camera_id", "class_id", "minute_bucket", "track_no").agg(

@@ -55,7 +55,10 @@ def camera_last_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive congested frames per camera."""
-    return MO.congestion_episodes(cut_lineage(monitored_frames(spark, base_dir)))
+    live = GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
+    status = MO.with_occupancy(log_frames(spark, base_dir), live).select(
+        "camera_id", "event_time", "log_time", "log_partition", "log_offset", "traffic_status", "density")
+    return MO.congestion_episodes(cut_lineage(status))
 
 
 def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,13 @@ def _detections(spark: SparkSession, base_dir: str, materialize: bool = True) ->
     return cut_lineage(det) if materialize else det
 
 
+def _box_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every timed box with the road area it covers; density needs neither tracks nor positions."""
+    boxes = box_corners(log_frames(spark, base_dir).where(F.col("event_time").isNotNull()),
+                        keep=("camera_id", "event_time"))
+    return GE.box_road_overlap(boxes, table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
+
+
 def _density(spark: SparkSession, base_dir: str, det: DataFrame) -> DataFrame:
     areas = GE.camera_road_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
     return R.frame_road_density(det, areas)
@@ -39,12 +46,12 @@ def annotation_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def track_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consecutive ground-position steps of each track with length, duration and speed."""
-    return TK.track_segments(_detections(spark, base_dir))
+    return TK.track_segments(_detections(spark, base_dir, materialize=False))
 
 
 def track_average_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean plausible segment speed of every track."""
-    return TK.track_average_speed(_detections(spark, base_dir))
+    return TK.track_average_speed(_detections(spark, base_dir, materialize=False))
 
 
 def traffic_detections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,12 +61,12 @@ def traffic_detections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frame_road_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent of the road covered by boxes in each frame with detections."""
-    return _density(spark, base_dir, _detections(spark, base_dir))
+    return _density(spark, base_dir, _box_overlaps(spark, base_dir))
 
 
 def window_class_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct vehicles and mean speed per class in sliding one-minute windows."""
-    return R.window_class_stats(_detections(spark, base_dir))
+    return R.window_class_stats(_detections(spark, base_dir, materialize=False))
 
 
 def window_road_density(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def congestion_hours(spark: SparkSession, base_dir: str, fps: float = 1.0) -> Da
 
 def daily_vehicle_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct vehicles and detection-weighted mean speed per camera and day."""
-    return R.daily_vehicle_totals(_detections(spark, base_dir))
+    return R.daily_vehicle_totals(_detections(spark, base_dir, materialize=False))
 
 
 def traffic_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:

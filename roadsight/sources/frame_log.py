@@ -22,6 +22,11 @@ PARSED_COLUMNS = [
     "event_time", "has_image", "n_objects",
 ]
 
+PARSED_SCHEMA = (
+    "log_partition int, log_offset long, log_time timestamp, status string, camera_id string, image_id string, "
+    "event_time timestamp, has_image boolean, n_objects int"
+)
+
 
 def parse_frame_log(log: DataFrame) -> DataFrame:
     """One row per log row with the message decoded.
@@ -36,10 +41,8 @@ def parse_frame_log(log: DataFrame) -> DataFrame:
     text = F.col("msg_value").cast("string")
     parsed = evaluate_once(log, coords, _text=text, _m=M.decode_message(text))
     cam = M.string_value(F.col("_m.camera_id"))
-    # a message the reader flagged may be cut short; it only counts when the
-    # whole text is valid JSON
-    ok = cam.isNotNull() & (
-        F.col("_m._corrupt").isNull() | F.try_parse_json(F.col("_text")).isNotNull())
+    # the reader stops at the end of the first value and repairs what it can
+    ok = cam.isNotNull() & M.is_one_value(F.col("_text"))
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)

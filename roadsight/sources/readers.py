@@ -4,7 +4,7 @@ table layout declared in ``sources.tables``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,20 +64,26 @@ TRAINING_LOG_COLUMNS = {
 def read_training_logs(spark: SparkSession, path: str) -> DataFrame:
     """Per-epoch results of many training runs (``<run>/results.csv``) in the epoch_metrics layout.
 
-    Headers may carry padding spaces; blank values become NULL. The run id is
-    the name of the folder holding each file.
+    Values are found by the header of their own file, so runs may log other
+    columns or another order. Headers may carry padding spaces; blank values
+    become NULL. The run id is the name of the folder holding each file.
     """
-    raw = spark.read.option("header", True).csv(path)
-    clean = {c.strip(): c for c in raw.columns}
+    files = spark.read.text(path, wholetext=True)
     run = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
-    cols = [run.alias("run_id")]
-    for src, dst in TRAINING_LOG_COLUMNS.items():
-        typ = "int" if dst == "epoch" else "double"
-        if src in clean:
-            cols.append(F.trim(F.col(f"`{clean[src]}`")).try_cast(typ).alias(dst))
-        else:
-            cols.append(F.lit(None).cast(typ).alias(dst))
-    return raw.select(*cols)
+    lines = F.split("value", "\r?\n")
+    rows = files.select(
+        run.alias("run_id"),
+        F.transform(F.split(F.get(lines, F.lit(0)), ","), lambda name: F.trim(name)).alias("header"),
+        F.explode(F.slice(lines, F.lit(2), F.size(lines))).alias("line"),
+    ).where(F.trim("line") != "")
+
+    def value(name: str) -> Column:
+        return F.trim(F.get(F.split("line", ","), F.array_position("header", name).cast("int") - 1))
+
+    return rows.select(
+        "run_id",
+        *[value(src).try_cast("int" if dst == "epoch" else "double").alias(dst) for src, dst in TRAINING_LOG_COLUMNS.items()],
+    )
 
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
