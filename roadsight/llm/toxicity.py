@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 22
+BITS = 21
 ORDERS = range(3, 7)
 
 
@@ -67,15 +67,14 @@ def fit(
     n_toxic, n = int(toxic.sum()), len(toxic)
     if not 0 < n_toxic < n:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-    of_toxic, of_clean = (
-        np.bincount(np.concatenate([f for f, t in zip(features, toxic, strict=True) if t == label]), minlength=1 << BITS)
-        for label in (1, 0)
-    )
+    of_toxic, of_clean = np.zeros((2, 1 << BITS), dtype=np.float32)
+    for found, label in zip(features, toxic, strict=True):
+        (of_toxic if label else of_clean)[found] += 1
     rate = (of_toxic + of_clean) / n
     spread = np.sqrt(np.maximum(rate * (1 - rate), 1 / n) * (1 / n_toxic + 1 / (n - n_toxic)))
     kept = np.flatnonzero(np.abs(of_toxic / n_toxic - of_clean / (n - n_toxic)) > surprise * spread)
     ratio = np.log((of_toxic[kept] + 1) / (n_toxic + 2)) - np.log((of_clean[kept] + 1) / (n - n_toxic + 2))
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, dtype=np.int32)
     place[kept] = np.arange(len(kept))
     held = np.zeros((n, len(kept)), dtype=np.float32)
     for row, f in zip(held, features, strict=True):
@@ -93,7 +92,7 @@ def fit(
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, text: str, sample: int = 2000
+    docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str, text: str, sample: int = 1500
 ) -> ToxicityModel:
     """Fits the classifier to at most ``sample`` toxic and ``sample`` clean labelled texts.
 
