@@ -743,3 +743,55 @@ SELECT k.camera_id, k.image_id, NOT coalesce(f.null_class, false) AS ok,
        CASE WHEN NOT coalesce(f.null_class, false) THEN coalesce(f.lines, []) END AS lines
 FROM kept k LEFT JOIN flags f ON f.log_partition = k.kp AND f.log_offset = k.ko
 """
+
+DELIVERY_AUDIT_SQL = FRAMES_CTE + r"""
+, sent AS (
+  SELECT camera_id, image_id, count(*) AS n, count(*) FILTER (send_s IS NULL) AS failed, min(sent_at) AS t
+  FROM send_log GROUP BY ALL
+), arrived AS (
+  SELECT camera_id, image_id, count(*) AS n, min(log_time) AS t FROM timed WHERE image_id IS NOT NULL GROUP BY ALL
+), cams AS (SELECT camera_id FROM sent UNION SELECT camera_id FROM arrived),
+hit AS (
+  SELECT s.camera_id, s.n AS sends, a.n AS arrivals, (epoch_us(a.t) - epoch_us(s.t)) / 1e6 AS delay
+  FROM sent s JOIN arrived a USING (camera_id, image_id)
+), totals AS (
+SELECT camera_id,
+       coalesce((SELECT sum(n) FROM sent s WHERE s.camera_id = c.camera_id), 0)::BIGINT AS sends,
+       coalesce((SELECT sum(failed) FROM sent s WHERE s.camera_id = c.camera_id), 0)::BIGINT AS failed_sends,
+       coalesce((SELECT sum(n) FROM arrived a WHERE a.camera_id = c.camera_id), 0)::BIGINT AS arrivals,
+       (SELECT count(*) FROM sent s WHERE s.camera_id = c.camera_id) AS sent,
+       (SELECT count(*) FROM hit h WHERE h.camera_id = c.camera_id) AS delivered,
+       (SELECT count(*) FROM arrived a WHERE a.camera_id = c.camera_id) AS seen,
+       coalesce((SELECT sum(greatest(arrivals - sends, 0)) FROM hit h WHERE h.camera_id = c.camera_id), 0)::BIGINT AS repeats,
+       (SELECT avg(delay) FROM hit h WHERE h.camera_id = c.camera_id) AS mean_delay_s,
+       (SELECT max(delay) FROM hit h WHERE h.camera_id = c.camera_id) AS max_delay_s
+FROM cams c
+)
+SELECT camera_id, sends, failed_sends, arrivals, sent, delivered, sent - delivered AS lost, seen - delivered AS unsent,
+       repeats, mean_delay_s, max_delay_s
+FROM totals
+"""
+
+# Walks from check to check; ``since`` is the last check that requested training.
+RETRAINING_SCHEDULE_SQL = r"""
+WITH RECURSIVE log AS (
+  SELECT log_partition, log_offset, log_time::TIMESTAMP AS t FROM frame_log
+), checks AS (
+  SELECT unnest(generate_series(date_trunc('day', min(t)) + INTERVAL 1 DAY, date_trunc('day', max(t)) + INTERVAL 1 DAY,
+                                INTERVAL 1 DAY)) AS check_time FROM log
+), walk AS (
+  SELECT min(check_time) AS check_time, TIMESTAMP '0001-01-01' AS since,
+         (SELECT count(*) FROM log WHERE t < (SELECT min(check_time) FROM checks)) AS n
+  FROM checks HAVING count(*) > 0
+  UNION ALL
+  SELECT w.check_time + INTERVAL 1 DAY, CASE WHEN n >= 1000 THEN w.check_time ELSE since END,
+         (SELECT count(*) FROM log WHERE t < w.check_time + INTERVAL 1 DAY
+          AND t >= CASE WHEN w.n >= 1000 THEN w.check_time ELSE w.since END)
+  FROM walk w WHERE w.check_time < (SELECT max(check_time) FROM checks)
+)
+SELECT check_time, n AS new_messages, n >= 1000 AS requested,
+       CASE WHEN n >= 1000 THEN (
+         SELECT list({'log_partition': log_partition, 'log_offset': o} ORDER BY log_partition)
+         FROM (SELECT log_partition, max(log_offset) AS o FROM log WHERE t < check_time GROUP BY ALL)) END AS offsets
+FROM walk
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadsight.operators import delivery
 from roadsight.operators import telemetry as T
 from roadsight.operators import training as TR
-from roadsight.plans.inputs import table
+from roadsight.plans.inputs import log_frames, table
 
 
 def camera_send_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +73,8 @@ def best_training_runs(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: the epoch of peak validation quality and whether training ended there."""
     return TR.training_convergence(table(spark, base_dir, "epoch_metrics"))
+
+
+def delivery_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per camera: frames lost, repeated or never logged as sent, and how long delivery took."""
+    return delivery.delivery_audit(table(spark, base_dir, "send_log"), log_frames(spark, base_dir))
