@@ -48,8 +48,10 @@ def previous_row(
     by, order, payload = list(by), list(order), list(payload)
     rec_cols = order + [c for c in payload if c not in order]
     el = F.coalesce(eligible, F.lit(False)) if eligible is not None else F.lit(True)
+    # Rows that take no part may lack a bucket; any will do, and many keep them out of one task.
+    anywhere = F.pmod(F.xxhash64(*order), F.lit(1024))
     d = (_keyed(df, by).withColumn("_el", el)
-           .withColumn("_bkt", bucket)
+           .withColumn("_bkt", F.when(F.col("_el"), bucket).otherwise(F.coalesce(bucket, anywhere)))
            .withColumn("_rec", F.when(F.col("_el"), F.struct(*[F.col(c) for c in rec_cols])))
            .withColumn("_ord", F.when(F.col("_el"), F.struct(*[F.col(c) for c in order]))))
     w = (Window.partitionBy("_key", "_bkt").orderBy(*[F.col(c) for c in order])
