@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.llm.jaccard import similar_texts
@@ -19,13 +20,30 @@ from roadsight.llm.packing import pack_sequences
 from roadsight.llm.quality import good_documents
 from roadsight.llm.suffixes import remove_repeated_strings
 from roadsight.llm.text import free_name
-from roadsight.session import work_path
+from roadsight.session import cut_lineage, work_path
 
 
-def _attach(docs: DataFrame, values: DataFrame) -> tuple[DataFrame, Column]:
-    """Joins (doc_id, value) to the documents; also returns the value's column, whose name clashes with no other."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a column that numbers each uniquely, whatever their ids; also returns that column's name.
+
+    The number comes from the row's file and its place there, so every reading
+    finds the same one. Rows that come from no Parquet file are stored with theirs.
+    """
+    key, file, number = (free_name(docs, name) for name in ("row_key", "row_file", "file_number"))
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(key))
+        placed.schema
+    except AnalysisException:
+        return cut_lineage(docs.withColumn(key, F.monotonically_increasing_id())), key
+    files = placed.select(file).distinct().withColumn(number, F.row_number().over(Window.orderBy(file)).cast("long"))
+    numbered = placed.join(F.broadcast(cut_lineage(files)), file)
+    return numbered.select(*docs.columns, (F.col(number) * (1 << 40) + F.col(key)).alias(key)), key
+
+
+def _attach(docs: DataFrame, key: str, values: DataFrame) -> tuple[DataFrame, Column]:
+    """Joins (key, value) to the documents; also returns the value's column, whose name clashes with no other."""
     at, value = free_name(docs, "value_of"), free_name(docs, "value")
-    joined = docs.join(values.toDF(at, value), docs["doc_id"] == F.col(at))
+    joined = docs.join(values.toDF(at, value), docs[key] == F.col(at))
     return joined, F.col(value)
 
 
@@ -35,8 +53,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of similar texts."""
-    joined, _ = _attach(docs, similar_texts(docs).where("doc_id = class_id").select("doc_id", "class_id"))
+    """Keeps the document with the smallest id of every group of similar texts; a repeated row stays once."""
+    rows, key = _numbered(docs)
+    groups, group = _attach(rows.select(key, "doc_id"), key, similar_texts(rows, key).select(key, "class_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key")))["key"]
+    joined, _ = _attach(rows, key, groups.groupBy(group).agg(first.alias("first")).select("first", F.lit(True)))
     return joined.select(docs.columns)
 
 
@@ -45,7 +66,8 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
     A cut inside a character leaves a replacement character.
     """
-    joined, kept = _attach(docs, remove_repeated_strings(docs).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string"))))
+    rows, key = _numbered(docs)
+    joined, kept = _attach(rows, key, remove_repeated_strings(rows, key).select(key, F.make_valid_utf8(F.col("kept").cast("string"))))
     changed = {"text": kept, "n_chars": F.length(kept)}
     columns = [changed[c].cast(kind).alias(c) if c in changed else F.col(c) for c, kind in docs.dtypes]
     return joined.where(kept.rlike(r"[^\x20\x09-\x0D]")).select(columns)
@@ -53,7 +75,8 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeats or leaves out documents so that every source gets near its share of the words."""
-    joined, copies = _attach(docs, mix(docs).where("copies > 0").select("doc_id", "copies"))
+    rows, key = _numbered(docs)
+    joined, copies = _attach(rows, key, mix(rows, key, order_by="doc_id").where("copies > 0").select(key, "copies"))
     return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias(free_name(docs, "copy"))).select(docs.columns)
 
 

@@ -113,17 +113,16 @@ def _settle(rows: DataFrame, final: bool, landing: int = 12) -> DataFrame:
 
 
 def settle_fractions(rows: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
-    """Turns every ``chance`` of (id, source, size, chance) into 0 or 1, balanced within each source.
+    """Turns every ``chance`` of (row, source, size, chance, order) into 0 or 1, balanced within each source.
 
     A chunk is about ``chunk_rows`` rows whatever the source's size; the
     number of levels grows with the logarithm of the largest source.
     """
     per_source = rows.groupBy("source").agg(F.ceil(F.count("*") / chunk_rows).alias("chunks"))
-    order = F.xxhash64("id", "size")
     spread = (
         rows.withColumnRenamed("source", "s")
         .join(per_source, F.col("s").eqNullSafe(F.col("source")))
-        .select("id", "source", "size", "chance", order.alias("order"), F.pmod(order, F.col("chunks")).alias("chunk"))
+        .select("row", "source", "size", "chance", "order", F.pmod("order", "chunks").alias("chunk"))
     )
     chunks = per_source.agg(F.max("chunks")).first()[0] or 1
     settled = None
@@ -134,7 +133,7 @@ def settle_fractions(rows: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
         spread = level.where(~F.col("chance").isin(0.0, 1.0)).withColumn("chunk", F.floor(F.col("chunk") / (chunk_rows // 2)))
         chunks = math.ceil(chunks / (chunk_rows // 2))
     last = _settle(spread.withColumn("chunk", F.lit(0).cast("long")), final=True)
-    return (last if settled is None else settled.unionAll(last)).select("id", "chance")
+    return (last if settled is None else settled.unionAll(last)).select("row", "chance")
 
 
 def mix(
@@ -145,17 +144,20 @@ def mix(
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
+    order_by: str | None = None,
 ) -> DataFrame:
     """How often to take each document so that every source comes near its target number of words.
 
     One row per document: id, source, size in words, source_size, target and
     copies, which is 0, 1 or up to ``most``. A null text has no words; null
-    sources form one source. Results depend on the rows alone, not on their
-    order or partitions. Ids must be unique.
+    sources form one source. Ids may be null or repeat; every row counts.
+    Chance goes by a hash of ``order_by``, by default the id, and the size, so
+    results depend on the rows alone, not on their order or partitions.
     """
     measured = cut_lineage(
         docs.select(
-            F.col(id_col).alias("id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("long").alias("size")
+            F.col(id_col).alias("id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("long").alias("size"),
+            F.col(order_by or id_col).alias("order_by"), F.monotonically_increasing_id().alias("row"),
         )
     )
     targets = source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
@@ -163,10 +165,11 @@ def mix(
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(rate + CLOSE)
     planned = measured.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "id", "source", "size", "source_size", "target", whole.alias("whole"), F.greatest(rate - whole, F.lit(0.0)).alias("chance")
+        "id", "row", "order_by", "source", "size", "source_size", "target", whole.alias("whole"), F.greatest(rate - whole, F.lit(0.0)).alias("chance")
     )
-    once_more = settle_fractions(planned.select("id", "source", "size", "chance")).withColumnRenamed("id", "settled_id")
+    order = F.xxhash64("order_by", "size").alias("order")
+    once_more = settle_fractions(planned.select("row", "source", "size", "chance", order)).withColumnRenamed("row", "settled")
     copies: Column = (F.col("whole") + F.col("chance")).cast("long")
-    return planned.drop("chance").join(once_more, F.col("id") == F.col("settled_id")).select(
+    return planned.drop("chance").join(once_more, F.col("row") == F.col("settled")).select(
         F.col("id").alias(id_col), F.col("source").alias(source), "size", "source_size", "target", copies.alias("copies")
     )

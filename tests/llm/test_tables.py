@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadsight.llm.components import connected_components
 from roadsight.llm.mixing import mix, source_targets
 from roadsight.llm.nearest import top_inner_products
@@ -73,3 +74,21 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 110)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == dict.fromkeys(range(21), 0) | dict.fromkeys(range(100, 110), 100)
+
+
+def test_corpus_stages_keep_repeated_rows_once_and_null_ids(spark, tmp_path):
+    # Invented texts; the last two end with the same passage.
+    passage = " ".join(f"p{i}" for i in range(150))
+    texts = [" ".join(f"{c}{i}" for i in range(120)) + (passage if c in "cd" else "") for c in "abcd"]
+    rows = [(7, texts[0])] * 3 + [(None, texts[1]), (None, texts[2]), (3, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    docs.repartition(2).write.parquet(str(tmp_path / "docs"))
+    for table in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        once = corpus_pipeline.near_duplicates(spark, table, "")
+        assert sorted(r["text"] for r in once.collect()) == texts
+        once.write.mode("overwrite").parquet(str(tmp_path / "once"))
+        once = spark.read.parquet(str(tmp_path / "once"))
+        whole = corpus_pipeline.repeated_strings(spark, once, "")
+        assert sorted(r["text"][:9] for r in whole.collect()) == [t[:9] for t in texts]
+        assert None in {r["doc_id"] for r in corpus_pipeline.source_mix(spark, once, "").collect()}
+    assert sorted(str(r["doc_id"]) for r in mix(docs).collect()) == ["3", "7", "7", "7", "None", "None"]
