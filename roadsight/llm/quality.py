@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 
 from roadsight.llm.text import free_name, let, words
 
+#: Marks that end sentences in scripts other than Latin; most stand there without a gap behind them.
+#: The range in front settles most characters at once, without a look at the list.
+OTHER_MARKS = (
+    r"[\u0589-\x{10FFFF}&&[\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368\u166E"
+    r"\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049"
+    r"\u2CF9-\u2CFB\u2E2E\u2E3C\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB"
+    r"\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61\x{10A56}\x{10A57}\x{11047}\x{11048}\x{110BE}-\x{110C1}\x{11141}-\x{11143}\x{111C5}\x{111C6}"
+    r"\x{11238}\x{11239}\x{1144B}\x{1144C}\x{115C2}\x{115C3}\x{11641}\x{11642}\x{11944}\x{11C41}\x{11C42}\x{16A6E}\x{16A6F}\x{16AF5}\x{1DA88}]]"
+)
+
 SIGNALS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_sentence_ends",
 ]
@@ -70,7 +80,7 @@ def signals(text: Column) -> Column:
             m["w"]["n_repeat_words"].cast("long").alias("n_repeat_words"),
             m["l"]["n"].cast("long").alias("n_lines"),
             F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
-            F.regexp_count(text, F.lit(r"[.!?](?=[\x20\x09-\x0D]|$)")).cast("long").alias("n_sentence_ends"),
+            F.regexp_count(text, F.lit(r"[.!?](?=[\x20\x09-\x0D]|$)|" + OTHER_MARKS)).cast("long").alias("n_sentence_ends"),
         ),
     )
 
@@ -84,7 +94,9 @@ def votes(s: Column) -> dict[str, Column]:
     """Each rule's vote: 1 for good, -1 for bad, 0 where it abstains.
 
     Most rules look for one fault. They abstain where it is absent, because
-    a text without that fault may still have others.
+    a text without that fault may still have others. A text without any
+    sentence mark may be a poem or a list, so its sentences say nothing; nor do
+    they where words are not set apart.
     """
     symbols = s["n_symbols"] / F.greatest(s["n_words"], F.lit(1))
     length = s["word_chars"] / F.greatest(s["n_words"], F.lit(1))
@@ -102,7 +114,7 @@ def votes(s: Column) -> dict[str, Column]:
         "same_lines": fault(same_lines > 0.4),
         "repetition": fault(repeated > 0.45),
         "capitals": fault(capitals > 0.4),
-        "sentences": F.when((ends < 0.002) | (ends > 0.6), -1).when(ends.between(0.02, 0.4), 1).otherwise(0),
+        "sentences": F.when((ends == 0) | (length > 15), 0).when((ends < 0.002) | (ends > 0.6), -1).when(ends.between(0.02, 0.4), 1).otherwise(0),
     }
 
 
