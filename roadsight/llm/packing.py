@@ -37,26 +37,35 @@ def encoder(vocabulary: str, ranks: bytes) -> Callable[[str], bytes]:
     """A function that turns a text into ids, written as little-endian 32-bit numbers.
 
     ``tiktoken`` reads the same vocabulary several times as fast as
-    ``tokenizers``, which stays in charge of texts in other scripts. Special
-    tokens in a text are ordinary text.
+    ``tokenizers``, which stays in charge of texts in other scripts and of
+    those that hold a special token, which becomes its own id.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     full = Tokenizer.from_str(vocabulary)
-    full.encode_special_tokens = True
+    special = re.compile("|".join([re.escape(t.content) for t in full.get_added_tokens_decoder().values()]) or "(?!)")
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
 
     def encode(text: str) -> bytes:
-        other = OTHER_SCRIPTS.search(text)
+        other = OTHER_SCRIPTS.search(text) or special.search(text)
         ids = full.encode(text, add_special_tokens=False).ids if other else fast.encode_ordinary(text)
         return np.array(ids, dtype="<u4").tobytes()
 
     return encode
 
 
+def read_vocabulary(folder: str | None = None) -> tuple[str, bytes]:
+    """The vocabulary for ``encoder`` from byte_bpe_50k.json and .tiktoken in a folder, by default TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        return vocabulary, f.read()
+
+
 def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:
     """The multiset of lengths whose sum comes closest to ``room`` without passing it.
 
@@ -140,11 +149,7 @@ def pack_sequences(
     driver reads it and sends it along. ``waiting`` pieces stay in the pool
     while more documents come, which bounds a task's memory.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
-        vocabulary = f.read()
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = f.read()
+    vocabulary, ranks = read_vocabulary(tokenizer_dir)
     end = end_id.to_bytes(4, "little")
     names = [id_col, *(field.split()[0] for field in PIECE.split(", "))]
 

@@ -7,11 +7,14 @@ checksums.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm import jaccard, language, mixing, nearest, packing, quality, suffixes, toxicity, windows
+from roadsight.llm import jaccard, language, mixing, nearest, packing, quality, suffixes, token_files, toxicity, windows
 from roadsight.llm.text import held_out
+from roadsight.session import work_path
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -78,3 +81,11 @@ def unrepeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return jaccard.similar_texts(read(spark, tables, "documents"))
+
+
+def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the token ids of all documents to files and returns what the files hold of each, as counts and a checksum."""
+    path = work_path(spark, f"tokens-{uuid.uuid4().hex}")
+    token_files.write_token_files(read(spark, tables, "documents"), path)
+    written = token_files.read_token_files(spark, path)
+    return written.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_files.ids_checksum("ids").alias("ids_crc32"))
