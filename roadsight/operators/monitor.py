@@ -3,8 +3,8 @@ speeds from frame-to-frame box matching, plus reports built on its rows.
 
 Speeds need each camera's previous usable frame. In batch that is an exact
 ordered scan (``sequence.previous_row``) that stays parallel for a hot
-camera; in a stream the same expressions run after a keyed state step
-(``streaming.jobs``).
+camera; in a stream the same expressions run per micro-batch, next to a stored
+state (``streaming.monitor``).
 """
 
 from __future__ import annotations
@@ -213,18 +213,6 @@ def hourly_status_profile(f: DataFrame) -> DataFrame:
     )
 
 
-def merge_last_state(state: DataFrame, newer: DataFrame) -> DataFrame:
-    """Upsert camera state rows: per camera keep the later of the stored and the new row.
-
-    Both inputs have the ``camera_last_state`` layout; ties keep the new row.
-    """
-    tagged = state.withColumn("_new", F.lit(0)).unionByName(newer.withColumn("_new", F.lit(1)))
-    best = tagged.groupBy("camera_id").agg(F.max_by(
-        F.struct(*[c for c in state.columns if c != "camera_id"]),
-        F.struct("event_time", "log_partition", "log_offset", "_new")).alias("s"))
-    return best.select("camera_id", "s.*")
-
-
 INSIGHT_SCHEMA = (
     "counts struct<motorbike:int,car:int,bus:int,container:int>, "
     "speeds struct<motorbike:double,car:double,bus:double,container:double>, "

@@ -54,6 +54,7 @@ def test_raw_readers(spark):
 
 def test_monitor_batch_rerun_and_state_upsert(spark, small_dir):
     from roadsight.plans.batch_job import run_monitor_batch, update_camera_state
+    from roadsight.streaming.monitor import CameraState
     out = tempfile.mkdtemp(prefix="roadsight-monitor-")
     run_monitor_batch(spark, small_dir, out)
     n = spark.read.parquet(f"{out}/realtime_monitor").count()
@@ -62,8 +63,7 @@ def test_monitor_batch_rerun_and_state_upsert(spark, small_dir):
     state = os.path.join(out, "state")
     update_camera_state(spark, small_dir, state)
     update_camera_state(spark, small_dir, state)
-    with open(os.path.join(state, "CURRENT")) as fh:
-        rows = spark.read.parquet(fh.read().strip())
+    rows = CameraState(spark, state).before("next", 0)
     assert rows.count() == rows.select("camera_id").distinct().count() > 0
 
 

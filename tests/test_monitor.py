@@ -1,4 +1,4 @@
-"""Live monitor: hand-computed speeds and statuses, and stream equals batch."""
+"""Live monitor: hand-computed speeds and statuses, and the streams that need no state."""
 
 import os
 import shutil
@@ -53,53 +53,6 @@ def test_speeds_and_status_by_hand(spark):
     assert not rows[3].linked and rows[3].speed_car == 0.0
 
 
-def test_stream_equals_batch_in_order(spark, small_dir):
-    """Split the log into files and run the stream with a restart in the middle."""
-    from roadsight.sources.tables import read_table
-    from roadsight.operators.geometry import road_pixel_area
-    log = read_table(spark, small_dir, "frame_log")
-    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
-    # the log is fed in arrival order; counts, status and density must equal the batch job
-    parsed = parse_frame_log(log)
-    batch = MO.monitor_rows(MO.monitor_frames(frames(parsed), live))
-    root = tempfile.mkdtemp(prefix="roadsight-stream-")
-    src = os.path.join(root, "log")
-    ordered = log.orderBy("log_time", "log_partition", "log_offset")
-    n = ordered.count()
-    parts = ordered.withColumn("_part", (F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("log_time", "log_partition", "log_offset"))
-        * 4 / (n + 1)).cast("int"))
-    for k in range(4):
-        parts.where(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(f"{src}/part={k}")
-    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
-    for _ in range(2):  # the second run restarts from the checkpoint and must add nothing
-        stream = read_log_stream(spark, src, max_files_per_trigger=1)
-        rows = J.monitor_stream(stream, live)
-        J.start_monitor_stream(rows, out, ck, drain=True).awaitTermination()
-    streamed = spark.read.parquet(out)
-    assert streamed.count() == batch.count()
-    assert streamed.select("log_partition", "log_offset").distinct().count() == streamed.count()
-    cols = ["log_partition", "log_offset", "traffic_status", "density", "count_car", "count_bus"]
-    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
-    shutil.rmtree(root)
-
-
-def test_live_query_stops_after_data_is_drained(spark, small_dir):
-    from roadsight.operators.geometry import road_pixel_area
-    from roadsight.sources.tables import read_table
-    root = tempfile.mkdtemp(prefix="roadsight-drain-")
-    read_table(spark, small_dir, "frame_log").write.parquet(f"{root}/log")
-    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
-    rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
-    q = (rows.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck")
-         .trigger(processingTime="1 second").start(f"{root}/out"))
-    J.run_until_drained(spark, q, timeout_s=120)
-    assert not q.isActive
-    assert spark.read.parquet(f"{root}/out").count() == frames(parse_frame_log(
-        read_table(spark, small_dir, "frame_log"))).count()
-    shutil.rmtree(root)
-
-
 def test_parse_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
     from roadsight.sources.tables import read_table
     log = read_table(spark, odd_dir, "frame_log")
@@ -126,8 +79,8 @@ def test_progress_is_recorded_and_flattened(spark, small_dir):
     recorder = record_progress(spark, f"{root}/progress")
     try:
         live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
-        rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
-        J.start_monitor_stream(rows, f"{root}/out", f"{root}/ck", drain=True).awaitTermination()
+        rows = J.alert_rows(read_log_stream(spark, f"{root}/log"), live)
+        J.start_table_stream(rows, f"{root}/out", f"{root}/ck", drain=True).awaitTermination()
     finally:
         spark.streams.removeListener(recorder)
     import time
@@ -160,26 +113,6 @@ def test_hourly_speed_profile_matches_box_speeds(spark, small_dir):
     assert prof.where((F.col("still_share") < 0) | (F.col("still_share") > 1)).count() == 0
 
 
-def test_stream_speeds_equal_batch_when_arrivals_follow_event_time(spark, small_dir):
-    from roadsight.operators.geometry import road_pixel_area
-    from roadsight.sources.tables import read_table
-    log = read_table(spark, small_dir, "frame_log")
-    times = parse_frame_log(log).select("log_partition", "log_offset", "event_time")
-    # arrival time := event time, so per camera the arrival order is the event order
-    ordered = (log.join(times, ["log_partition", "log_offset"])
-               .withColumn("log_time", F.coalesce("event_time", "log_time")).drop("event_time"))
-    live = road_pixel_area(read_table(spark, small_dir, "cameras"), read_table(spark, small_dir, "road_geometry"))
-    batch = MO.monitor_rows(MO.monitor_frames(frames(parse_frame_log(ordered)), live))
-    root = tempfile.mkdtemp(prefix="roadsight-order-")
-    ordered.write.parquet(f"{root}/log")
-    rows = J.monitor_stream(read_log_stream(spark, f"{root}/log"), live)
-    J.start_monitor_stream(rows, f"{root}/out", f"{root}/ck", drain=True).awaitTermination()
-    streamed = spark.read.parquet(f"{root}/out")
-    assert streamed.count() == batch.count()
-    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
-    shutil.rmtree(root)
-
-
 def test_drained_window_counts_equal_batch_windows(spark, small_dir):
     from roadsight.operators.geometry import road_pixel_area
     from roadsight.plans.streams import stream_window_counts
