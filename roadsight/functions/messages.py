@@ -115,10 +115,21 @@ def decode_message(text: Column) -> Column:
     return F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
 
 
-def is_one_value(text: Column) -> Column:
-    """True when the whole text is one JSON value in valid UTF-8, with nothing before or after it."""
+def is_one_value(text: Column, message: Column) -> Column:
+    """True when the whole text is one JSON value in valid UTF-8, with nothing before or after it.
+
+    The reader stops at the end of the first value, so ``message`` says only how
+    that one begins. Where the text has just the closing braces of the message
+    and its objects, and ends with one, nothing can follow. Other texts, with
+    braces in a string or more fields than usual, are parsed again within a list:
+    alone they are its only element, and before a 0 the first of two.
+    """
+    closing = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("}"), F.lit("")))
+    objects = F.coalesce(F.array_size(F.filter(message["objects"], lambda o: o.isNotNull())), F.lit(0))
+    usual = (closing == objects + 1) & F.endswith(text, F.lit("}"))
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.is_valid_utf8(text) & alone, F.lit(False))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.is_valid_utf8(text) & F.when(usual, F.lit(True)).otherwise(alone & followed), F.lit(False))
 
 
 def string_value(v: Column) -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadsight.functions import timecols as TC
 from roadsight.operators import geometry as GE
 from roadsight.operators import tracks as TK
 from roadsight.operators.frames import box_corners
@@ -28,6 +29,17 @@ def detections(frames: DataFrame, cameras: DataFrame, road_geometry: DataFrame,
     return TK.with_track_speed(TK.with_track_segments(tracked))
 
 
+def tracked_detections(boxes: DataFrame, cameras: DataFrame, road_geometry: DataFrame, calibration: DataFrame) -> DataFrame:
+    """The same table for timed boxes that come with their ``track_no``, numbered within a camera's minute.
+
+    Boxes in no track (-1) have no speed.
+    """
+    b = GE.box_road_overlap(GE.ground_positions(boxes, cameras, calibration), cameras, road_geometry)
+    b = b.withColumn("minute_bucket", TC.minute_bucket(F.col("event_time")))
+    speeds = TK.with_track_speed(TK.with_track_segments(b))
+    return speeds.withColumn("avg_speed", F.when(F.col("track_no") == TK.UNTRACKED, F.lit(0.0)).otherwise(F.col("avg_speed")))
+
+
 def detections_table(det: DataFrame) -> DataFrame:
     return det.select(*TK.DETECTION_COLUMNS)
 

@@ -17,7 +17,8 @@ broadcasts only after counting the rows.
 
 from __future__ import annotations
 
-import numpy as np
+from fractions import Fraction
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -289,27 +290,34 @@ H_SCHEMA = "calib_id string, h11 double, h12 double, h13 double, h21 double, h22
 H_SCHEMA_COLUMNS = [c.split()[0] for c in H_SCHEMA.split(", ")]
 
 
+def _determinant(a: list, b: list, c: list) -> Fraction:
+    return (a[0] * (b[1] * c[2] - b[2] * c[1]) - b[0] * (a[1] * c[2] - a[2] * c[1]) + c[0] * (a[1] * b[2] - a[2] * b[1]))
+
+
+def _frame_of(points: list[list]) -> list[list]:
+    """The first three of four points in homogeneous form, each scaled so that they add up to a multiple of the fourth."""
+    a, b, c, d = points
+    scales = _determinant(d, b, c), _determinant(a, d, c), _determinant(a, b, d)
+    return [[scale * x for x in point] for scale, point in zip(scales, points)]
+
+
 def _solve_transform(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Projective transform through four point pairs (the direct linear system, h33 = 1)."""
-    pdf = pdf.sort_values("point_no")
-    rows, rhs = [], []
-    for u, v, x, y in pdf[["pixel_u", "pixel_v", "ground_x_m", "ground_y_m"]].itertuples(index=False):
-        rows.append([u, v, 1, 0, 0, 0, -u * x, -v * x])
-        rhs.append(x)
-        rows.append([0, 0, 0, u, v, 1, -u * y, -v * y])
-        rhs.append(y)
-    try:
-        h = np.linalg.solve(np.array(rows, float), np.array(rhs, float))
-    except np.linalg.LinAlgError:
-        return pd.DataFrame(columns=H_SCHEMA_COLUMNS)
-    return pd.DataFrame([[pdf["calib_id"].iloc[0], *h.tolist(), 1.0]], columns=H_SCHEMA_COLUMNS)
+    """Projective transform through four point pairs, in exact fractions, so that the horizon may lie anywhere."""
+    pixels, ground = ([[Fraction(x), Fraction(y), Fraction(1)] for x, y in pdf[list(columns)].itertuples(index=False)]
+                      for columns in (("pixel_u", "pixel_v"), ("ground_x_m", "ground_y_m")))
+    (a, b, c), onto = _frame_of(pixels), _frame_of(ground)
+    # the rows of the inverse of [a b c], up to a common factor
+    inverse = [[p[1] * q[2] - p[2] * q[1], p[2] * q[0] - p[0] * q[2], p[0] * q[1] - p[1] * q[0]] for p, q in ((b, c), (c, a), (a, b))]
+    h = [sum(onto[k][i] * inverse[k][j] for k in range(3)) for i in range(3) for j in range(3)]
+    largest = max(map(abs, h))
+    return pd.DataFrame([[pdf["calib_id"].iloc[0], *[float(x / largest) for x in h]]], columns=H_SCHEMA_COLUMNS)
 
 
 def ground_transforms(calibration: DataFrame) -> DataFrame:
     """calib_id and h11..h33 for every usable calibration.
 
     The calibration table is a small dimension (a handful of rows per id); each
-    id's 8x8 system is solved in one pandas group.
+    id's transform is solved in one pandas group.
     """
     usable = calibration_check(calibration).where("usable").select("calib_id")
     return (calibration.join(usable, "calib_id")

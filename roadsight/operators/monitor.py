@@ -38,7 +38,7 @@ def with_occupancy(frames: DataFrame, live_areas: DataFrame) -> DataFrame:
     f = dimension_join(f, live_areas.select("camera_id", "road_px"), "camera_id")
     err = F.col("validity") == B.VALIDITY_ERROR
     box_px = F.when(~err, F.coalesce(F.aggregate(
-        "boxes", F.lit(0).cast("long"), lambda acc, b: acc + b["area"]), F.lit(0).cast("long")))
+        "boxes", F.lit(0).cast("long"), lambda acc, b: acc + F.coalesce(b["area"], F.lit(0))), F.lit(0).cast("long")))
     return (f.withColumn("road_px", F.coalesce("road_px", F.lit(LIVE_DEFAULT_ROAD_PX).cast("long")))
             .withColumn("box_px", box_px)
             .withColumn("density_raw", F.when(err, F.lit(0.0))

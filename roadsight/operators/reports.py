@@ -18,6 +18,7 @@ from roadsight.functions.boxes import BATCH_CLASSES
 from roadsight.operators.geometry import BATCH_DEFAULT_ROAD_AREA
 from roadsight.operators.joins import dimension_join
 from roadsight.operators.sequence import ordered_rank, time_bucket
+from roadsight.operators.tracks import UNTRACKED
 
 WINDOW = "1 minute"
 SLIDE = "30 seconds"
@@ -42,7 +43,7 @@ def frame_road_density(det: DataFrame, camera_areas: DataFrame) -> DataFrame:
 def window_class_stats(det: DataFrame) -> DataFrame:
     """Distinct tracks and their mean speed per class in each sliding window and camera.
 
-    A window that holds only other classes has a row of zeros.
+    A window that holds only other classes, or boxes without a track, has a row of zeros.
     """
     d = det.select(
         sliding_window(F.col("event_time")).alias("w"), "camera_id", "class_id",
@@ -51,7 +52,7 @@ def window_class_stats(det: DataFrame) -> DataFrame:
         F.first("avg_speed").alias("speed"))
     aggs = []
     for i, name in enumerate(BATCH_CLASSES):
-        is_c = F.col("class_id") == i
+        is_c = (F.col("class_id") == i) & (F.col("track_no") != UNTRACKED)
         aggs.append(F.count_if(is_c).alias(f"unique_{name}_count"))
         aggs.append(F.coalesce(F.avg(F.when(is_c, F.col("speed"))), F.lit(0.0)).alias(f"avg_speed_{name}_kmh"))
     out = tracks.groupBy("w", "camera_id").agg(*aggs)
@@ -128,7 +129,7 @@ def congestion_hours(density: DataFrame, fps: float = 1.0) -> DataFrame:
 def daily_vehicle_totals(det: DataFrame) -> DataFrame:
     d = _dated(det)
     return d.groupBy("event_date", "camera_id").agg(
-        F.count_distinct("minute_bucket", "track_no").alias("total_vehicles_all_types"),
+        F.count_distinct("minute_bucket", F.when(F.col("track_no") != UNTRACKED, F.col("track_no"))).alias("total_vehicles_all_types"),
         F.avg("avg_speed").alias("avg_speed_day"))
 
 

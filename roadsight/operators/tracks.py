@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from roadsight.functions import timecols as TC
 
 MIN_IOU = 0.3
+#: The track number of boxes that no track holds.
+UNTRACKED = -1
 # Segment speeds outside (0, MAX_PLAUSIBLE_KMH) are ignored in a track's mean.
 MAX_PLAUSIBLE_KMH = 150.0
 
@@ -26,7 +28,7 @@ FRAME_ORDER = ["event_time", "log_time", "log_partition", "log_offset"]
 TRACK_KEY = ["camera_id", "minute_bucket", "track_no"]
 
 
-def _iou(a: tuple, b: tuple) -> float:
+def iou(a: tuple, b: tuple) -> float:
     """IoU of two boxes (x1, y1, x2, y2); 0 when either has no positive area."""
     aa = (a[2] - a[0]) * (a[3] - a[1])
     ab = (b[2] - b[0]) * (b[3] - b[1])
@@ -63,7 +65,7 @@ class GroupTracker:
         for c, (box, k) in enumerate(zip(boxes, classes)):
             for pbox, pk, t in self.prev:
                 if k == pk:
-                    v = _iou(box, pbox)
+                    v = iou(box, pbox)
                     if v >= self.min_iou:
                         pairs.append((-v, objs[c], t, c))
         tracks = [0] * len(boxes)

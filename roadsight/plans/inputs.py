@@ -29,11 +29,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parsed_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every log row with its message decoded and a status."""
-    return parse_frame_log(spread(read_table(spark, base_dir, "frame_log")))
+def parsed_log(spark: SparkSession, base_dir: str, name: str = "frame_log") -> DataFrame:
+    """Every row of a message log with its message decoded and a status."""
+    return parse_frame_log(spread(read_table(spark, base_dir, name)))
 
 
-def log_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+def log_frames(spark: SparkSession, base_dir: str, name: str = "frame_log") -> DataFrame:
     """Frames: the log rows whose message parsed."""
-    return frames(parsed_log(spark, base_dir))
+    return frames(parsed_log(spark, base_dir, name))

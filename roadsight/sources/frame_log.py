@@ -41,26 +41,23 @@ def parse_frame_log(log: DataFrame) -> DataFrame:
     text = F.col("msg_value").cast("string")
     parsed = evaluate_once(log, coords, _text=text, _m=M.decode_message(text))
     cam = M.string_value(F.col("_m.camera_id"))
-    # the reader stops at the end of the first value and repairs what it can
-    ok = cam.isNotNull() & M.is_one_value(F.col("_text"))
-
-    def when_ok(c: Column) -> Column:
-        return F.when(ok, c)
-
-    decoded = evaluate_once(
-        parsed, coords,
-        status=F.when(ok, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_REJECTED)),
-        camera_id=when_ok(cam),
-        image_id=when_ok(F.variant_get(F.col("_m.image_id"), "$", "string")),
-        raw_time=when_ok(M.string_value(F.col("_m.timestamp"))),
-        image=when_ok(M.string_value(F.col("_m.image"))),
-        objects=when_ok(M.objects_of(F.col("_m"), F.col("_text"))),
+    message = F.struct(
+        cam.alias("camera_id"),
+        F.variant_get(F.col("_m.image_id"), "$", "string").alias("image_id"),
+        M.string_value(F.col("_m.timestamp")).alias("raw_time"),
+        M.string_value(F.col("_m.image")).alias("image"),
+        M.objects_of(F.col("_m"), F.col("_text")).alias("objects"),
     )
+    ok = cam.isNotNull() & M.is_one_value(F.col("_text"), F.col("_m"))
+    decoded = evaluate_once(parsed, coords, _ok=F.when(ok, message))
+    raw_time, image, objects = F.col("_ok.raw_time"), F.col("_ok.image"), F.col("_ok.objects")
+    found = F.col("_ok").isNotNull()
     return decoded.select(
-        *coords, "status", "camera_id", "image_id",
-        "raw_time", M.event_time_of(F.col("raw_time")).alias("event_time"),
-        F.when(F.col("status") == STATUS_OK, F.col("image").isNotNull()).alias("has_image"),
-        "image", F.when(F.col("objects").isNotNull(), F.size("objects")).alias("n_objects"), "objects",
+        *coords, F.when(found, F.lit(STATUS_OK)).otherwise(F.lit(STATUS_REJECTED)).alias("status"),
+        F.col("_ok.camera_id").alias("camera_id"), F.col("_ok.image_id").alias("image_id"),
+        raw_time.alias("raw_time"), M.event_time_of(raw_time).alias("event_time"),
+        F.when(found, image.isNotNull()).alias("has_image"),
+        image.alias("image"), F.when(objects.isNotNull(), F.size(objects)).alias("n_objects"), objects.alias("objects"),
     )
 
 

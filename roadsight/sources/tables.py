@@ -19,6 +19,17 @@ FRAME_LOG = T.StructType([
     T.StructField("msg_value", T.BinaryType()),
 ])
 
+DETECTOR_OUTPUT = T.StructType([
+    T.StructField("log_partition", T.IntegerType()),
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("boxes", T.ArrayType(T.StructType([
+        *[T.StructField(corner, T.DoubleType()) for corner in ("x1", "y1", "x2", "y2")],
+        T.StructField("class_id", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("track_id", T.LongType()),
+    ]))),
+])
+
 FRAME_STORE = T.StructType([
     T.StructField("camera_id", T.StringType()),
     T.StructField("image_id", T.StringType()),
@@ -82,6 +93,8 @@ EPOCH_METRICS = T.StructType([
 
 SCHEMAS = {
     "frame_log": FRAME_LOG,
+    "image_log": FRAME_LOG,
+    "detector_output": DETECTOR_OUTPUT,
     "frame_store": FRAME_STORE,
     "cameras": CAMERAS,
     "road_geometry": ROAD_GEOMETRY,

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadsight.operators import monitor as MO
 from roadsight.operators.joins import dimension_join
 from roadsight.operators.sequence import previous_row, time_bucket
+from roadsight.session import cut_lineage
 from roadsight.sources.frame_log import frames, parse_frame_log
 from roadsight.streaming.arrivals import LogFeed
 
@@ -114,13 +115,10 @@ def start_monitor(
     cameras, write = CameraState(spark, state), write or write_batches(table, stream)
 
     def run(batch: DataFrame, number: int) -> None:
-        f = monitored(feed.rows(batch), live_areas).persist()
-        try:
-            before = cameras.before(stream, number)
-            write(report(link_arrivals(f, before, expire_s)), number)
-            cameras.save(last_frames(f, before, expire_s), stream, number)
-        finally:
-            f.unpersist()
+        f = cut_lineage(monitored(feed.rows(batch), live_areas))  # decoded once for the three steps below
+        before = cameras.before(stream, number)
+        write(report(link_arrivals(f, before, expire_s)), number)
+        cameras.save(last_frames(f, before, expire_s), stream, number)
 
     writer = feed.stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=trigger).start()

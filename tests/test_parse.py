@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Row
 
 from roadsight.sources.frame_log import parse_frame_log
-from roadsight.sources.tables import read_table, table_path
+from roadsight.sources.tables import FRAME_LOG, read_table, table_path
 
 TIME = re.compile(r"\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?")
 
@@ -89,3 +89,15 @@ def test_parse_edge_messages(spark):
     assert [out[i].status for i in (1, 2, 3, 6, 7)] == ["rejected"] * 5
     assert [o.box_state for o in out[4].objects] == ["bad_box", "null_object", "no_box"]
     assert out[5].objects is None and out[5].n_objects is None and out[5].event_time is None
+
+
+def test_text_after_the_message_rejects_it(spark):
+    # made-up messages: one good one, with braces in a string, and things written after or around it
+    good = '{"camera_id": "cam_01", "image_id": "a}b{", "objects": [{"class_id": 1, "bbox": [0.1, 0.2, 0.3, 0.4]}, null]}'
+    plain = '{"camera_id": "cam_01", "objects": []}'
+    fine = [good, f" {good} \n", plain, '{"camera_id": "c", "extra": {"a": {}}}']
+    junk = ["] junk", "],[1", "}", "{}", ",0] {}", ', "x": {}', " x", f",{plain}", plain, "],0]"]
+    texts = fine + [text + rest for text in (good, plain) for rest in junk]
+    log = spark.createDataFrame([(0, i, None, b"k", t.encode()) for i, t in enumerate(texts)], FRAME_LOG)
+    found = [r.status for r in parse_frame_log(log).orderBy("log_offset").collect()]
+    assert found == ["ok"] * len(fine) + ["rejected"] * (len(texts) - len(fine))

@@ -1,33 +1,105 @@
-"""Detector boxes win where the detector found any; annotations fill the rest."""
+"""Detectors, the boxes the reports use, and the evaluation of a detector, on small invented frames."""
 
 import base64
 import sys
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark import cloudpickle
-from pyspark.sql import Row
-
-from roadsight.operators.vision import detect_objects, detector_or_annotation_boxes
 
+from roadsight.operators import vision as V
+from roadsight.operators.evaluation import detector_evaluation, match_boxes
+from roadsight.operators.reports import daily_vehicle_totals, window_class_stats
+from roadsight.plans import detector as jobs
+from made_images import png
 
 # the stand-in model below runs on Python workers, which cannot import this test file
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+T0 = datetime(2024, 3, 4, 10)
+OBJECT = "struct<class_id: int, class_present: boolean, box_state: string, bbox: array<float>>"
+FRAME = ("log_partition int, log_offset long, log_time timestamp, camera_id string, image_id string, event_time timestamp, "
+         f"objects array<{OBJECT}>")
+EXAMINED = f"{FRAME}, width int, height int, found {V.ANSWER.split('boxes ')[1]}"
+
+
+def annotation(class_id=2, state="ok", bbox=(0.5, 0.5, 0.2, 0.2)):
+    return class_id, class_id is not None, state, list(bbox) if state == "ok" else None
+
+
+def frame(n, objects, *rest):
+    return (0, n, T0 + timedelta(seconds=n), "cam_01", f"i{n}", T0 + timedelta(seconds=n), objects, *rest)
 
-def fake_detector():
-    # a stand-in model for the test: one box per image whose first byte is 'D'
-    def run(raw: bytes):
-        return [(1, 0.0, 0.0, 10.0, 10.0, 0.9)] if raw[:1] == b"D" else []
+
+def box(x, class_id=1, score=0.9, track_id=None, size=10.0):
+    return x, 0.0, None if x is None else x + size, size, class_id, score, track_id
+
+
+def make_model():
+    def run(raw):
+        if raw.endswith(b"bad"):
+            raise ValueError("made up for this test")
+        return [(0.0, 0.0, 10.0, 10.0, 1, 0.9, None)] * (len(raw) % 2)
     return run
 
 
-def test_detector_then_fallback(spark):
-    images = spark.createDataFrame([
-        Row(log_partition=0, log_offset=1, image=base64.b64encode(b"Dxx").decode()),
-        Row(log_partition=0, log_offset=2, image=base64.b64encode(b"nothing").decode()),
-    ])
-    det = detect_objects(images, fake_detector)
-    ann = spark.createDataFrame([
-        Row(log_partition=0, log_offset=o, obj_no=0, class_id=2, x1=1.0, y1=1.0, x2=2.0, y2=2.0)
-        for o in (1, 2)])
-    out = {(r.log_offset, r.source) for r in detector_or_annotation_boxes(det, ann).collect()}
-    assert out == {(1, "detector"), (2, "annotation")}
+def test_a_failing_image_costs_only_its_frame(spark):
+    images = [png(2), png(2) + b"bad", png(2) + b"x"]
+    texts = [base64.b64encode(i).decode() for i in images] + ["???", None]
+    frames = spark.createDataFrame([(*frame(i, []), t) for i, t in enumerate(texts)], f"{FRAME}, image string")
+    found = {r.log_offset: r for r in V.examine_frames(frames, V.model_detector(make_model)).collect()}
+    assert set(found) == {0, 1, 2} and found[1].found is None
+    assert {len(found[0].found), len(found[2].found)} == {0, 1} and found[0].width == 2
+    boxes = V.detect_objects(V.examine_frames(frames, V.model_detector(make_model))).collect()
+    assert [(b.obj_no, b.class_id, b.x2, b.track_id) for b in boxes] == [(0, 1, 10.0, None)]
+
+
+def test_annotations_stand_in_where_nothing_was_found(spark):
+    rows = [
+        frame(1, [annotation()], 100, 50, [box(1.0, track_id=4), box(None), box(3.0, None), box(5.0)]),
+        frame(2, [annotation()], 100, 50, [box(None)]),  # nothing complete found
+        frame(3, [annotation(), annotation(state="no_box")], 100, 50, []),
+        frame(4, [annotation(class_id=None)], 100, 50, []),
+        frame(5, [annotation()], 100, 50, None),  # the detector failed
+        frame(6, None, 100, 50, []),
+    ]
+    found = V.detector_or_annotation_boxes(spark.createDataFrame(rows, EXAMINED)).collect()
+    assert [(r.log_offset, r.obj_no, r.track_no, r.source) for r in found] == [(1, 0, 4, "detector"), (1, 3, -1, "detector"), (2, 0, -1, "annotation")]
+    assert [round(v, 3) for v in (found[2].x1, found[2].y1, found[2].x2, found[2].y2, found[2].bbox_area)] == [40, 20, 60, 30, 200]
+
+
+def test_boxes_without_a_track_are_no_vehicles(spark):
+    rows = [(T0, "c", 1, 7, track, speed) for track, speed in ((1, 10.0), (1, 10.0), (2, 20.0), (-1, 0.0))]
+    det = spark.createDataFrame(rows, "event_time timestamp, camera_id string, class_id int, minute_bucket long, track_no long, avg_speed double")
+    assert [tuple(r)[2:] for r in daily_vehicle_totals(det).collect()] == [(2, 10.0)]
+    assert {(r.unique_car_count, r.avg_speed_car_kmh) for r in window_class_stats(det).collect()} == {(2, 15.0)}
+    assert {(r.unique_car_count, r.avg_speed_car_kmh) for r in window_class_stats(det.where("track_no < 0")).collect()} == {(0, 0.0)}
+
+
+def test_each_true_box_is_taken_once():
+    truth = [(0, 0, 10, 10), (1, 0, 11, 10)]
+    assert match_boxes([(0, 0, 10, 10), (0, 0, 10, 10), (0, 0, 10, 10), (None, 0, 1, 1)], truth) == [True, True, False, False]
+    assert match_boxes([(0, 0, 0, 10)], [(0, 0, 0, 10)]) == [False] and match_boxes([], truth) == []
+
+
+def test_evaluation_by_hand(spark):
+    # One true car at the left of each frame. Scores 0.9 right, 0.8 wrong and right (a tie), 0.3 wrong; the last frame is missed.
+    car = annotation(1, bbox=(0.05, 0.1, 0.1, 0.2))
+    rows = [
+        frame(1, [car, annotation(9)], 100, 50, [box(0.0, score=0.9), box(50.0, score=0.8), box(70.0, 9)]),
+        frame(2, [car], 100, 50, [box(0.0, score=0.8), box(0.0, score=0.3), box(0.0, score=float("nan"))]),
+        frame(3, [car, annotation(0)], 100, 50, []),
+        frame(4, [car], 100, 50, None),
+        frame(5, None, 100, 50, [box(0.0, 3)]),
+    ]
+    found = {r.class_id: tuple(r)[1:] for r in detector_evaluation(spark.createDataFrame(rows, EXAMINED)).collect()}
+    assert found[1] == (3, 4, 2, 0.5, pytest.approx(2 / 3), pytest.approx((1 * 1 + 1 * 2 / 3) / 3))
+    assert found[0] == (1, 0, 0, None, 0.0, 0.0) and found[3] == (0, 1, 0, 0.0, None, None) and set(found) == {0, 1, 3}
+
+
+def test_jobs_agree_on_the_given_tables(spark, small_dir):
+    det = jobs.detector_traffic_detections(spark, small_dir)
+    boxes = jobs.detector_or_annotation_boxes(spark, small_dir).where("event_time is not null")
+    assert det.count() == boxes.count() > 0 and det.where("track_no = -1 AND avg_speed > 0").count() == 0
+    days = jobs.detector_report_run(spark, small_dir).collect()
+    assert sum(r.detections for r in days) == det.count() and any(r.total_vehicles_all_types for r in days)
