@@ -223,14 +223,15 @@ def approx_speed_percentiles(box_speeds: DataFrame, accuracy: int = 20000) -> Da
 
 
 def write_report(df: DataFrame, path: str, date_col: str = "event_date",
-                 as_timestamp: bool = False, fmt: str = "parquet") -> None:
+                 as_timestamp: bool = False, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write a report partitioned by date, replacing only the dates it covers.
 
     Write errors propagate. ``as_timestamp`` stores the date as a midnight
-    timestamp for stores without a date type.
+    timestamp for stores without a date type. ``options`` go to the writer of
+    ``fmt``, such as the connection of a database.
     """
     out = df
     if as_timestamp:
         out = out.withColumn(f"{date_col}_ts", F.col(date_col).cast("timestamp"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col).format(fmt).save(path))
+        .partitionBy(date_col).format(fmt).options(**(options or {})).save(path))
