@@ -18,6 +18,7 @@ from roadsight.operators.frames import class_count_columns, with_validity
 from roadsight.operators.geometry import LIVE_DEFAULT_ROAD_PX
 from roadsight.operators.joins import dimension_join
 from roadsight.operators.sequence import previous_row, running_max_before, time_bucket
+from roadsight.session import cut_lineage
 
 # Speed matching constants of the live monitor.
 PIXELS_PER_METRE = 20.0
@@ -105,12 +106,20 @@ def with_speeds(f: DataFrame) -> DataFrame:
     return f
 
 
+def frame_status(frames: DataFrame, live_areas: DataFrame) -> DataFrame:
+    """The frames with status, occupancy and class counts, and what linking them needs; nothing else of the message."""
+    return with_occupancy(frames, live_areas).select(
+        *FRAME_ORDER, "camera_id", "raw_time", "validity", "traffic_status", "density", "alert_message", "boxes", *class_count_columns())
+
+
 def monitor_frames(frames: DataFrame, live_areas: DataFrame, bucket_seconds: int = 300) -> DataFrame:
-    """Every frame with occupancy, status, counts, previous-frame link and speeds."""
-    f = with_occupancy(frames, live_areas)
-    f = with_previous_frame(f, bucket_seconds)
-    f = with_speeds(f)
-    return f.select("*", *class_count_columns())
+    """Every frame with occupancy, status, counts, previous-frame link and speeds.
+
+    Linking reads the frames twice, for the rows and for what passes between
+    their time buckets, so they are written to the shared checkpoint folder
+    first and every message is decoded once.
+    """
+    return with_speeds(with_previous_frame(cut_lineage(frame_status(frames, live_areas)), bucket_seconds))
 
 
 MONITOR_COLUMNS = [

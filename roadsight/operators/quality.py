@@ -10,6 +10,7 @@ from roadsight.functions import boxes as B
 from roadsight.functions import timecols as TC
 from roadsight.operators.frames import with_validity
 from roadsight.operators.sequence import previous_row, running_max_before, time_bucket
+from roadsight.session import cut_lineage
 
 ARRIVAL_ORDER = ["log_time", "log_partition", "log_offset"]
 GAP_SECONDS = 20.0
@@ -26,11 +27,16 @@ def deduplicated_frames(frames: DataFrame) -> DataFrame:
              F.col("k.log_offset").alias("kept_offset"), "copies", "first_event_time", "last_event_time")
 
 
+def _decoded_once(frames: DataFrame, *also: str) -> DataFrame:
+    """The columns that ordered scans need, written to the shared checkpoint folder, because a scan reads them twice."""
+    return cut_lineage(frames.select(*ARRIVAL_ORDER, "camera_id", "image_id", "event_time", *also))
+
+
 def with_prior_max(frames: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Add prior_max: the latest event time among earlier arrivals of the same camera."""
     f = frames.where(F.col("camera_id").isNotNull() & F.col("event_time").isNotNull())
     return running_max_before(
-        f, ["camera_id"], ARRIVAL_ORDER, "event_time",
+        _decoded_once(f), ["camera_id"], ARRIVAL_ORDER, "event_time",
         time_bucket(F.col("log_time"), bucket_seconds), out="prior_max")
 
 
@@ -46,7 +52,7 @@ def _distinct_time_steps(frames: DataFrame, by: list[str], bucket_seconds: int)
     """Consecutive distinct event times per ``by``: columns by..., t, prev_t, step_s."""
     times = frames.where(F.col("camera_id").isNotNull() & F.col("event_time").isNotNull()).select(
         *by, F.col("event_time").alias("t")).distinct()
-    linked = previous_row(times, by, ["t"], [], time_bucket(F.col("t"), bucket_seconds), out="p")
+    linked = previous_row(cut_lineage(times), by, ["t"], [], time_bucket(F.col("t"), bucket_seconds), out="p")
     return linked.select(*by, "t", F.col("p.t").alias("prev_t")).withColumn(
         "step_s", TC.seconds_between(F.col("t"), F.col("prev_t")))
 
@@ -65,9 +71,9 @@ def camera_health_daily(frames: DataFrame, bucket_seconds: int = 300) -> DataFra
     Lateness comes from the running maximum over earlier arrivals computed on
     the same rows, so every figure is one aggregation over one pass.
     """
-    timed = frames.where(F.col("event_time").isNotNull()).withColumn(
+    timed = _decoded_once(with_validity(frames.where(F.col("event_time").isNotNull())), "validity").withColumn(
         "event_date", TC.utc_date(F.col("event_time")))
-    v = running_max_before(with_validity(timed), ["camera_id"], ARRIVAL_ORDER, "event_time",
+    v = running_max_before(timed, ["camera_id"], ARRIVAL_ORDER, "event_time",
                            time_bucket(F.col("log_time"), bucket_seconds), out="prior_max")
     late = F.col("camera_id").isNotNull() & (F.col("prior_max") > F.col("event_time"))
     daily = v.groupBy("camera_id", "event_date").agg(

@@ -4,31 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsight.sources.frame_log import frames, parse_frame_log
+from roadsight.sources.frame_log import frames, parse_frame_log, spread
 from roadsight.sources.tables import read_table
 
 
-FEW = 16
-
-
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over more cores when the scan yields only a few partitions.
-
-    Decoding messages costs far more than reading them; a small log stored in
-    a few large row groups would otherwise be decoded by a few tasks. A log
-    that scans into ``FEW`` partitions or more is never moved, however many
-    cores there are, so at most a few gigabytes are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(cores, FEW):
-        return df.repartition(cores)
-    return df
-
-
 def parsed_log(spark: SparkSession, base_dir: str, name: str = "frame_log") -> DataFrame:
     """Every row of a message log with its message decoded and a status."""
     return parse_frame_log(spread(read_table(spark, base_dir, name)))

@@ -10,10 +10,18 @@ from roadsight.plans.inputs import log_frames, table
 from roadsight.session import cut_lineage
 
 
+def _live_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
+
+
+def frame_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every frame with occupancy, status and counts."""
+    return MO.frame_status(log_frames(spark, base_dir), _live_areas(spark, base_dir))
+
+
 def monitored_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every frame with occupancy, status, counts, previous-frame link and speeds."""
-    live = GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
-    return MO.monitor_frames(log_frames(spark, base_dir), live)
+    return MO.monitor_frames(log_frames(spark, base_dir), _live_areas(spark, base_dir))
 
 
 def realtime_monitor_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,14 +31,12 @@ def realtime_monitor_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frame_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole box pixel area over the camera's road pixel area, per frame."""
-    live = GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
-    return MO.frame_occupancy(MO.with_occupancy(log_frames(spark, base_dir), live))
+    return MO.frame_occupancy(MO.with_occupancy(log_frames(spark, base_dir), _live_areas(spark, base_dir)))
 
 
 def frame_traffic_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic status and alert text of every frame."""
-    live = GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
-    return MO.frame_traffic_status(MO.with_occupancy(log_frames(spark, base_dir), live))
+    return MO.frame_traffic_status(frame_status(spark, base_dir))
 
 
 def previous_frame_link(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,20 +56,19 @@ def frame_class_speeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def camera_last_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each camera's last usable frame and its boxes."""
-    return MO.camera_last_state(monitored_frames(spark, base_dir))
+    return MO.camera_last_state(frame_status(spark, base_dir))
 
 
 def congestion_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive congested frames per camera."""
-    live = GE.road_pixel_area(table(spark, base_dir, "cameras"), table(spark, base_dir, "road_geometry"))
-    status = MO.with_occupancy(log_frames(spark, base_dir), live).select(
+    status = frame_status(spark, base_dir).select(
         "camera_id", "event_time", "log_time", "log_partition", "log_offset", "traffic_status", "density")
     return MO.congestion_episodes(cut_lineage(status))
 
 
 def hourly_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic status counts and density per camera, date and hour."""
-    return MO.hourly_status_profile(monitored_frames(spark, base_dir))
+    return MO.hourly_status_profile(frame_status(spark, base_dir))
 
 
 def hourly_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from roadsight.operators import tracks as TK
 from roadsight.operators.frames import box_corners
 from roadsight.plans.inputs import log_frames, table
 from roadsight.plans.monitor import monitored_frames
-from roadsight.operators.monitor import box_nearest_match_speeds
 from roadsight.session import cut_lineage
 
 
@@ -135,12 +134,10 @@ def heatmap_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_daily_distinct_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based distinct vehicle estimates per camera and day."""
-    return R.approx_daily_distinct_vehicles(_detections(spark, base_dir))
+    return R.approx_daily_distinct_vehicles(_detections(spark, base_dir, materialize=False))
 
 
 def approx_speed_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated median and 90th percentile live box speeds per camera and day."""
-    f = monitored_frames(spark, base_dir)
-    speeds = box_nearest_match_speeds(f).join(
-        f.select("log_partition", "log_offset", "camera_id", "event_time"), ["log_partition", "log_offset"])
-    return R.approx_speed_percentiles(speeds)
+    f = monitored_frames(spark, base_dir).where("linked").select("camera_id", "event_time", F.inline("matches"))
+    return R.approx_speed_percentiles(f)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from roadsight.functions import messages as M
 from roadsight.functions.timecols import utc_date
 
+#: A log that scans into this many partitions is never spread further.
+FEW = 16
 STATUS_OK = "ok"
 STATUS_REJECTED = "rejected"
 
@@ -28,6 +30,20 @@ PARSED_SCHEMA = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over more cores when the scan yields only a few partitions.
+
+    Decoding messages costs far more than reading them; a small log stored in
+    a few large row groups would otherwise be decoded by a few tasks. A log
+    that scans into ``FEW`` partitions or more is never moved, however many
+    cores there are, so at most a few gigabytes are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(cores, FEW):
+        return df.repartition(cores)
+    return df
+
+
 def parse_frame_log(log: DataFrame) -> DataFrame:
     """One row per log row with the message decoded.
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from roadsight.sources.frame_log import spread
+
 MAX_ROWS = 5_000_000
 MINUTE = 60_000_000
 
@@ -103,7 +105,7 @@ def arrival_feed(spark: SparkSession, log: DataFrame, max_rows: int = MAX_ROWS,
 
     def rows(ranges: DataFrame) -> DataFrame:
         start, stop = ranges.agg(F.min("start"), F.max("stop")).first()
-        return log.where((F.col("log_time") >= F.timestamp_micros(F.lit(start))) & (F.col("log_time") < F.timestamp_micros(F.lit(stop))))
+        return spread(log.where((F.col("log_time") >= F.timestamp_micros(F.lit(start))) & (F.col("log_time") < F.timestamp_micros(F.lit(stop)))))
 
     return LogFeed(stream, rows)
 

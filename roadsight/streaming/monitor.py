@@ -58,12 +58,6 @@ class CameraState:
         self._write(cameras, stream, batch, batch % 2)
 
 
-def monitored(log: DataFrame, live_areas: DataFrame) -> DataFrame:
-    """The frames of log rows with occupancy, status and class counts, and what linking them needs."""
-    f = MO.with_occupancy(frames(parse_frame_log(log)), live_areas)
-    return f.select(*FRAME, "camera_id", "raw_time", "validity", "traffic_status", "density", "alert_message", *MO.class_count_columns())
-
-
 def link_arrivals(f: DataFrame, before: DataFrame, expire_s: float | None = None) -> DataFrame:
     """Adds prev, dt_s, linked and speeds to frames with occupancy.
 
@@ -115,7 +109,7 @@ def start_monitor(
     cameras, write = CameraState(spark, state), write or write_batches(table, stream)
 
     def run(batch: DataFrame, number: int) -> None:
-        f = cut_lineage(monitored(feed.rows(batch), live_areas))  # decoded once for the three steps below
+        f = cut_lineage(MO.frame_status(frames(parse_frame_log(feed.rows(batch))), live_areas))  # decoded once for the three steps below
         before = cameras.before(stream, number)
         write(report(link_arrivals(f, before, expire_s)), number)
         cameras.save(last_frames(f, before, expire_s), stream, number)

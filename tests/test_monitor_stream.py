@@ -12,7 +12,7 @@ from roadsight.sources.frame_log import frames, parse_frame_log
 from roadsight.sources.tables import FRAME_LOG, read_table
 from roadsight.streaming import jobs
 from roadsight.streaming.arrivals import arrival_feed, arrival_stops, direct_feed
-from roadsight.streaming.monitor import CameraState, drain, last_frames, monitored, start_monitor
+from roadsight.streaming.monitor import CameraState, drain, last_frames, start_monitor
 from roadsight.streaming.sources import read_log_stream
 
 T0 = datetime(2024, 3, 4, 10)
@@ -94,7 +94,7 @@ def test_a_new_stream_goes_on_from_stored_state(spark, no_areas, tmp_path):
 def test_state_expires_only_if_asked_to(spark, no_areas, tmp_path):
     log = log_of(spark, [car("a", 0, 100), car("b", 5, 100), car("b", 11, 100)])
     none = CameraState(spark, str(tmp_path / "state")).before("any", 0)
-    f = monitored(log, no_areas)
+    f = MO.frame_status(frames(parse_frame_log(log)), no_areas)
     assert {r.camera_id for r in last_frames(f, none).collect()} == {"a", "b"}
     assert {r.camera_id for r in last_frames(f, none, expire_s=10).collect()} == {"b"}
     late = log_of(spark, [car("a", 0, 100), car("a", 5, 140), car("a", 6, 160, arrives=15)])
@@ -130,7 +130,7 @@ def test_takeovers_change_only_the_stream_number(spark, small_dir):
     found = {parts: {r[:3]: r for r in streams.monitor_takeover(spark, small_dir, parts).collect()} for parts in (1, 4)}
     assert {r.stream_no for r in found[4].values()} == {1, 2, 3, 4}
     assert {k: r[4:] for k, r in found[1].items()} == {k: r[4:] for k, r in found[4].items()}
-    log = [r for r in monitored(read_table(spark, small_dir, "frame_log"), spark.createDataFrame([], "camera_id string, road_px long"))
+    log = [r for r in MO.frame_status(frames(parse_frame_log(read_table(spark, small_dir, "frame_log"))), spark.createDataFrame([], "camera_id string, road_px long"))
            .where(MO.is_link_candidate()).select("log_time", "log_partition", "log_offset", "camera_id", "event_time").collect()]
     last = {}
     for r in sorted(log, key=lambda r: r[:3]):

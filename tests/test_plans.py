@@ -2,7 +2,9 @@
 
 import pytest
 
-from roadsight.plans import monitor, quality, reports, telemetry
+from roadsight import operators
+from roadsight.plans import datasets, monitor, quality, reports, telemetry
+from roadsight.session import cut_lineage
 
 
 def physical(df) -> str:
@@ -29,3 +31,14 @@ def test_send_log_scan_is_pruned_and_filtered(spark, small_dir):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "IsNotNull(send_s)" in scan
     assert "run_id" not in scan.split("ReadSchema")[1]
+
+
+@pytest.mark.parametrize("job", [monitor.realtime_monitor_batch, monitor.frame_class_speeds, quality.late_frames, quality.frame_gaps,
+                                 quality.camera_health_daily, datasets.training_dataset_export])
+def test_messages_are_decoded_once(spark, small_dir, monkeypatch, job):
+    """Scans that read their input twice read stored frames, not the log."""
+    decodes = []
+    for module in (operators.monitor, operators.quality, datasets):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: decodes.append(physical(df).count("from_json")) or cut_lineage(df))
+    rest = physical(job(spark, small_dir))
+    assert sum(decodes) == 1 and "from_json" not in rest
