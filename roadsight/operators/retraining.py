@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadsight.operators.dataset import BATCH_SIZE, EPOCHS, IMAGE_SIZE, RETRAIN_THRESHOLD
+from roadsight.operators.dataset import BATCH_SIZE, EPOCHS, IMAGE_SIZE, RETRAIN_THRESHOLD, retrain_gate
+from roadsight.session import cut_lineage
 
 DAY_MICROS = 86_400_000_000
+OFFSETS = "array<struct<log_partition:int,log_offset:bigint>>"
 CHECKS = "array<struct<day:bigint,new_messages:bigint,requested:boolean>>"
 
 
@@ -57,3 +60,27 @@ def publish_requests(schedule: DataFrame, path: str) -> None:
         .select(F.date_format("check_time", "yyyy-MM-dd").alias("check_date"), "check_time", "new_messages", "offsets",
                 F.lit(EPOCHS).alias("epochs"), F.lit(BATCH_SIZE).alias("batch_size"), F.lit(IMAGE_SIZE).alias("image_size"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("check_date").json(path))
+
+
+def _counted_before(spark: SparkSession, path: str) -> dict[int, int]:
+    """The last offset per log partition that the requests below ``path`` counted."""
+    try:
+        stored = spark.read.schema(f"offsets {OFFSETS}").json(path)
+    except AnalysisException:  # nothing published yet
+        return {}
+    last = stored.select(F.inline("offsets")).groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+    return {row.log_partition: row.log_offset for row in last.collect()}
+
+
+def request_training(log: DataFrame, path: str, threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
+    """Counts the messages since the last request below ``path`` and publishes a new one if they are enough.
+
+    A request records the offsets it counted up to, so the next check starts
+    after them, and a check that runs again publishes nothing twice. Returns
+    the gate's row as it was before publishing.
+    """
+    gate = cut_lineage(retrain_gate(log, _counted_before(log.sparkSession, path), threshold))
+    last = log.groupBy("log_partition").agg(F.max("log_offset").alias("log_offset"))
+    offsets = last.agg(F.array_sort(F.collect_list(F.struct("log_partition", "log_offset"))).alias("offsets"))
+    gate.where("should_train").drop("threshold", "should_train").join(offsets).write.mode("append").json(path)
+    return gate

@@ -55,3 +55,13 @@ def test_messages_carry_over_until_a_request(spark, tmp_path):
         retraining.publish_requests(schedule, str(tmp_path))
     assert [r.new_messages for r in spark.read.json(str(tmp_path)).collect()] == [3]
     assert retraining.retraining_schedule(spark.createDataFrame([], FRAME_LOG)).count() == 0
+
+
+def test_a_request_counts_only_what_came_after_the_last(spark, tmp_path):
+    start, path = datetime(2024, 3, 1, tzinfo=timezone.utc), str(tmp_path / "requests")
+    log = spark.createDataFrame([(i % 2, i, start, b"", b"") for i in range(10)], FRAME_LOG)
+    found = [retraining.request_training(log.where(F.col("log_offset") < n), path, threshold=3).first() for n in (2, 4, 4, 6, 10)]
+    assert [(r.new_messages, r.should_train) for r in found] == [(2, False), (4, True), (0, False), (2, False), (6, True)]
+    published = sorted((r.new_messages, [tuple(o) for o in r.offsets]) for r in spark.read.json(path).select(
+        "new_messages", F.expr("transform(offsets, o -> struct(o.log_partition, o.log_offset))").alias("offsets")).collect())
+    assert published == [(4, [(0, 2), (1, 3)]), (6, [(0, 8), (1, 9)])]
