@@ -178,7 +178,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["anchor", "of_id", "start", "end", "lead", "around"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        if not parts:
+            return
+        rows = pd.concat(parts, ignore_index=True)
         known = rows["lead"] < 0
         yield rows.loc[known, ["of_id", "start", "end"]]
         rows = rows[~known]
