@@ -23,6 +23,10 @@ from roadsight.llm.text import free_name
 from roadsight.session import cut_lineage, work_path
 
 
+#: The shortest string that counts as a repeated passage; fifty words seldom take less.
+PASSAGE_BYTES = 240
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The rows with a column that numbers each uniquely, whatever their ids; also returns that column's name.
 
@@ -67,7 +71,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     A cut inside a character leaves a replacement character.
     """
     rows, key = _numbered(docs)
-    joined, kept = _attach(rows, key, remove_repeated_strings(rows, key).select(key, F.make_valid_utf8(F.col("kept").cast("string"))))
+    joined, kept = _attach(rows, key, remove_repeated_strings(rows, key, length=PASSAGE_BYTES).select(key, F.make_valid_utf8(F.col("kept").cast("string"))))
     changed = {"text": kept, "n_chars": F.length(kept)}
     columns = [changed[c].cast(kind).alias(c) if c in changed else F.col(c) for c, kind in docs.dtypes]
     return joined.where(kept.rlike(r"[^\x20\x09-\x0D]")).select(columns)
