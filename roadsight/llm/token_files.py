@@ -27,7 +27,7 @@ STRIPE_BYTES = 64 << 20
 def write_token_files(
     docs: DataFrame, path: str, id_col: str = "doc_id", text: str = "text", end_id: int = 0, tokenizer_dir: str | None = None
 ) -> None:
-    """Writes the ids of all documents to the folder ``path``, replacing what it held.
+    """Writes the ids of all documents to the new folder ``path``.
 
     Files and the rows in them follow the document ids, null first; rows with
     equal ids are ordered by a checksum of their text. Every document ends with
@@ -56,7 +56,7 @@ def write_token_files(
     kind = docs.schema[id_col].dataType.simpleString()
     written = ordered.mapInArrow(encode, f"`{id_col}` {kind}, part int, first long, ids array<int>")
     options = {"orc.bloom.filter.columns": id_col, "orc.bloom.filter.fpp": "0.01", "orc.stripe.size": str(STRIPE_BYTES)}
-    written.write.mode("overwrite").options(**options).orc(path)
+    written.write.options(**options).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -135,8 +135,8 @@ def test_token_files_keep_every_id(spark, tmp_path):
         start += len(ids)
     plan = read_token_files(spark, path).where(F.col("doc_id") == 7)
     assert plan.count() == 1 and "EqualTo(doc_id,7)" in plan._jdf.queryExecution().toString()
-    write_token_files(docs.limit(0), path)
-    assert read_token_files(spark, path).count() == 0
+    write_token_files(docs.limit(0), path + "-none")
+    assert read_token_files(spark, path + "-none").count() == 0
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     sums = {r["doc_id"]: r["ids_crc32"] for r in token_file_contents(spark, str(tmp_path)).collect()}
     assert sums[3] == sums[5] == zlib.crc32(bytes(4))
