@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsight.session import cut_lineage
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def smallest(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("least", F.least("a", F.min("b").over(Window.partitionBy("a"))))
+        return rows.join(rows.groupBy("a").agg(F.min("b").alias("least")), "a").withColumn("least", F.least("a", "least"))
 
     links = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
