@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from roadsight.llm import nearest
 from roadsight.llm.components import connected_components
 from roadsight.llm.mixing import mix, source_targets
 from roadsight.llm.nearest import top_inner_products
@@ -31,6 +32,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix(table.limit(0)).count() == 0
 
 
+def test_scores_below_the_best_of_a_block_are_left_out():
+    scores = np.random.default_rng(5).integers(-50, 50, (20, 999)).astype("f4")
+    least = nearest._at_least(scores, 5)
+    assert ((scores >= least[:, None]).sum(axis=1) >= 5).all() and (scores >= least[:, None]).mean() < 0.1
+
+
+def test_top_inner_products_of_large_blocks_match_brute_force(spark):
+    vectors = np.random.default_rng(4).integers(-3, 4, (1500, 6))  # small numbers, so many scores are equal
+    table = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_inner_products(table, F.col("vec_id") % 50 == 0, block=700).collect()
+    scores = vectors @ vectors.T
+    expected = {(q, rank + 1, i, scores[q, i]) for q in range(0, 1500, 50)
+                for rank, i in enumerate(sorted((i for i in range(1500) if i != q), key=lambda i: (-scores[q, i], i))[:5])}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_top_inner_products_match_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = [(i, draw.normal(size=8).tolist()) for i in range(300)]
