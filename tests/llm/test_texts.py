@@ -130,6 +130,19 @@ def test_rows_of_a_repeated_id_are_returned_once(spark, texts):
     assert sorted(str(r["doc_id"]) for r in found) == ["7", "7", "7", "8", "8", "None"]
 
 
+def test_every_link_within_a_group_is_counted(spark, monkeypatch):
+    # Invented texts: copies with up to three words replaced, most of them similar to many others, and two exact copies.
+    monkeypatch.setattr(jaccard, "TILE_TEXTS", 16)
+    words = [f"w{i}" for i in range(120)]
+    texts = [" ".join(f"x{i}" if j in {(7 * i) % 120, (7 * i + 1 + i % 40) % 120, 60 * (i % 2)} else w for j, w in enumerate(words)) for i in range(60)]
+    texts += texts[:2]
+    grams = [frozenset(tuple(t.split()[i : i + 5]) for i in range(116)) for t in texts]
+    expected = {i: sum(g != other and len(g & other) >= 0.8 * len(g | other) for other in set(grams)) for i, g in enumerate(grams)}
+    assert len(set(expected.values())) > 3
+    found = jaccard.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_links"] for r in found.collect()} == expected
+
+
 def test_pruning_keeps_similar_pairs():
     least = jaccard.fewest_matches(0.8, 1e-4)
     assert list(least) == sorted(least) and 0 < least[-1] < 0.8 * jaccard.HASHES
