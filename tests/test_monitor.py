@@ -122,3 +122,11 @@ def test_drained_window_counts_equal_batch_windows(spark, small_dir):
     got = stream_window_counts(spark, small_dir)
     assert got.count() == batch.count()
     assert got.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_each_box_searches_the_previous_boxes_once(spark):
+    frame = "array<struct<obj_no: int, class_id: int, cx: int, cy: int>>"
+    df = spark.createDataFrame([([(0, 1, 30, 40), (1, 2, 9, 9)], [(0, 1, 0, 0), (1, 1, 30, 100)])], f"boxes {frame}, prev {frame}")
+    found = df.select(MO.match_speeds(df["boxes"], df["prev"], F.lit(2.0)).alias("m"))
+    assert [tuple(m) for m in found.first()["m"]] == [(0, 1, 50.0, True, 50 / 20 / 2 * 3.6), (1, 2, None, False, None)]
+    assert found._jdf.queryExecution().analyzed().toString().count("array_min") == 1
