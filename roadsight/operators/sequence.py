@@ -51,19 +51,19 @@ def previous_row(
     # Rows that take no part may lack a bucket; any will do, and many keep them out of one task.
     anywhere = F.pmod(F.xxhash64(*order), F.lit(1024))
     d = (_keyed(df, by).withColumn("_el", el)
-           .withColumn("_bkt", F.when(F.col("_el"), bucket).otherwise(F.coalesce(bucket, anywhere)))
-           .withColumn("_rec", F.when(F.col("_el"), F.struct(*[F.col(c) for c in rec_cols])))
-           .withColumn("_ord", F.when(F.col("_el"), F.struct(*[F.col(c) for c in order]))))
+           .withColumn("_bkt", F.when(F.col("_el"), bucket).otherwise(F.coalesce(bucket, anywhere))))
+    rec = F.when(F.col("_el"), F.struct(*[F.col(c) for c in rec_cols]))
+    last = d.where("_el").groupBy("_key", "_bkt").agg(F.max_by(rec, F.struct(*[F.col(c) for c in order])).alias("_last"))
     w = (Window.partitionBy("_key", "_bkt").orderBy(*[F.col(c) for c in order])
          .rowsBetween(Window.unboundedPreceding, -1))
-    d = d.withColumn("_prev_in", F.last("_rec", ignorenulls=True).over(w))
-    last = d.where("_el").groupBy("_key", "_bkt").agg(F.max_by("_rec", "_ord").alias("_last"))
+    # Moved before the records are built, so that no payload is shuffled twice.
+    d = d.repartition("_key", "_bkt").withColumn("_prev_in", F.last(rec, ignorenulls=True).over(w))
     carry = last.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy("_key").orderBy("_bkt"))
     ).drop("_last")
     joined = d.join(carry, ["_key", "_bkt"], "left")
     return joined.withColumn(out, F.when(F.col("_el"), F.coalesce("_prev_in", "_carry"))).drop(
-        "_key", "_el", "_bkt", "_rec", "_ord", "_prev_in", "_carry"
+        "_key", "_el", "_bkt", "_prev_in", "_carry"
     )
 
 
