@@ -130,3 +130,16 @@ def test_each_box_searches_the_previous_boxes_once(spark):
     found = df.select(MO.match_speeds(df["boxes"], df["prev"], F.lit(2.0)).alias("m"))
     assert [tuple(m) for m in found.first()["m"]] == [(0, 1, 50.0, True, 50 / 20 / 2 * 3.6), (1, 2, None, False, None)]
     assert found._jdf.queryExecution().analyzed().toString().count("array_min") == 1
+
+
+def test_boxes_are_matched_once_for_each_frame(spark, small_dir):
+    from roadsight.plans import monitor as PM
+    for job in (PM.hourly_speed_profile, PM.box_nearest_match_speeds):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("array_min(") == 1
+
+
+def test_linked_frames_without_boxes_have_no_matches(spark):
+    rows = [(1, True, []), (2, True, [(0, 3.0)]), (3, False, None), (4, True, None)]
+    f = spark.createDataFrame(rows, "log_offset long, linked boolean, matches array<struct<obj_no: int, speed_kmh: double>>")
+    assert [(r.log_offset, r.m.speed_kmh) for r in MO.box_matches(f, "log_offset").collect()] == [(2, 3.0)]
