@@ -71,3 +71,24 @@ def test_batch_borders_do_not_change_tracks():
     parts = [whole.iloc[s:e].drop(columns="track_no") for s, e in zip([0] + cuts, cuts + [len(whole)])]
     split = pd.concat(list(track_sorted_batches(iter(parts))), ignore_index=True)
     assert split["track_no"].tolist() == whole["track_no"].tolist()
+
+
+def test_arrow_batches_keep_their_other_columns():
+    import pyarrow as pa
+
+    from roadsight.operators.tracks import with_track_numbers
+    rows = [dict(r, camera_id="a", minute_bucket=i // 4, note=None if i % 2 else i)
+            for i in range(9) for r in frame(i, [(1, i, 0, i + 10, 10), (1, i + 50, 0, i + 60, 10)])]
+    whole = pa.Table.from_pylist(rows)
+    batches = [b for start in range(0, 18, 5) for b in whole.slice(start, 5).to_batches()]
+    tracked = pa.Table.from_batches(with_track_numbers(iter(batches)))
+    assert tracked.drop_columns("track_no").equals(whole)
+    assert tracked["track_no"].to_pylist() == assign_tracks(pd.DataFrame(rows))["track_no"].tolist() == [1, 2] * 9
+
+
+def test_event_times_are_read_once(spark):
+    from roadsight.operators.frames import box_corners
+    from roadsight.sources.frame_log import frames, parse_frame_log
+    log = spark.createDataFrame([], "log_partition int, log_offset long, log_time timestamp, msg_key binary, msg_value binary")
+    boxes = box_corners(frames(parse_frame_log(log)).where("event_time IS NOT NULL"), keep=("event_time",))
+    assert "RLIKE" not in boxes._jdf.queryExecution().analyzed().toString().split("Generate")[0]
